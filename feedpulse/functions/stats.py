@@ -41,7 +41,8 @@ def erfc(x) -> Column:
 
 def normal_two_sided_p(z) -> Column:
     """``min(1, 2 * (1 - Phi(z)))``."""
-    return F.least(F.lit(1.0), erfc(col(z) / F.lit(math.sqrt(2.0))))
+    tail = erfc(col(z) / F.lit(math.sqrt(2.0)))
+    return F.when(tail.isNotNull(), F.least(F.lit(1.0), tail))
 
 
 def normal_upper_tail(x) -> Column:
