@@ -58,6 +58,11 @@ def ratio(num, den) -> Column:
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))
 
 
+def pct(num, den) -> Column:
+    """``100 * num / den`` as a double, NULL when the denominator is 0 or NULL."""
+    return F.try_divide(col(num).cast("double") * F.lit(100.0), col(den).cast("double"))
+
+
 def pct_change(current, previous) -> Column:
     """``100 * (current / previous - 1)``, NULL when undefined."""
     return (ratio(current, previous) - F.lit(1.0)) * F.lit(100.0)

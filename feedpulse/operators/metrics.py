@@ -194,7 +194,7 @@ def daily_engagement(feed: DataFrame, messages: DataFrame, first_day, last_day)
             "likes",
             "views",
             "users",
-            (C.ratio("likes", "views") * 100).alias("ctr_pct"),
+            C.pct("likes", "views").alias("ctr_pct"),
             C.ratio("likes", "users").alias("likes_per_user"),
             C.ratio("views", "users").alias("views_per_user"),
             "messages",
