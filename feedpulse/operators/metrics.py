@@ -245,3 +245,67 @@ def weekly_users(feed: DataFrame, first_day, last_day) -> DataFrame:
             F.coalesce("weekly_users", F.lit(0)).cast("long").alias("weekly_users"),
         )
     )
+
+
+def digest_days(feed: DataFrame, messages: DataFrame, first_day, last_day, churn_days: int = 15) -> DataFrame:
+    """Per day in ``[first_day, last_day]`` with feed rows: dau, likes and views
+    (any post_id), new and churned users (first and last days over all feed
+    history up to ``last_day``) and messages with a receiver."""
+    lo, hi = C.as_date(first_day), C.as_date(last_day)
+    history = feed.where(C.time_before(hi + dt.timedelta(days=1)))
+    eng = daily_feed_engagement(history, lo, hi).withColumnRenamed("users", "dau")
+    seen = history.groupBy("user_id").agg(F.min(C.day()).alias("first_day"), F.max(C.day()).alias("last_day"))
+    new_users = (
+        seen.where(F.col("first_day").between(C.date_lit(lo), C.date_lit(hi)))
+        .groupBy(F.col("first_day").alias("date"))
+        .agg(F.count("*").alias("new_users"))
+    )
+    left_users = (
+        seen.where(
+            F.col("last_day").between(
+                C.date_lit(lo - dt.timedelta(days=churn_days)), C.date_lit(hi - dt.timedelta(days=churn_days))
+            )
+        )
+        .groupBy(F.date_add("last_day", churn_days).alias("date"))
+        .agg(F.count("*").alias("left_users"))
+    )
+    msg = daily_messages(messages, lo, hi)
+    return (
+        eng.join(new_users, "date", "left")
+        .join(left_users, "date", "left")
+        .join(msg, "date", "left")
+        .select(
+            "date",
+            "dau",
+            "likes",
+            "views",
+            F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"),
+            F.coalesce("left_users", F.lit(0)).cast("long").alias("left_users"),
+            F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
+        )
+    )
+
+
+DIGEST_METRICS = [
+    "dau",
+    "new_users",
+    "left_users",
+    "ctr_pct",
+    "likes_per_user",
+    "views_per_user",
+    "messages_per_user",
+]
+
+
+def digest_values(days: DataFrame) -> DataFrame:
+    """The seven digest metrics per day from :func:`digest_days` rows."""
+    return days.select(
+        "date",
+        F.col("dau").cast("double").alias("dau"),
+        F.col("new_users").cast("double").alias("new_users"),
+        F.col("left_users").cast("double").alias("left_users"),
+        C.pct("likes", "views").alias("ctr_pct"),
+        C.ratio("likes", "dau").alias("likes_per_user"),
+        C.ratio("views", "dau").alias("views_per_user"),
+        C.ratio("messages", "dau").alias("messages_per_user"),
+    )
