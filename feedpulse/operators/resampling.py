@@ -40,7 +40,7 @@ _MASK = (1 << 63) - 1
 DRAW_SCHEMA = T.StructType(
     [
         T.StructField("replicate", T.IntegerType()),
-        T.StructField("role", T.StringType()),
+        T.StructField("arm", T.IntegerType()),
         T.StructField("exp_group", T.IntegerType()),
         T.StructField("user_id", T.LongType()),
         T.StructField("ctr", T.DoubleType()),
@@ -49,6 +49,19 @@ DRAW_SCHEMA = T.StructType(
 )
 
 
+def spread(units: DataFrame) -> DataFrame:
+    """Hash-partition units over at least every core before a step that
+    multiplies each unit into many rows.
+
+    The unit table is small after aggregation, and adaptive execution would
+    otherwise merge it into a single task; an explicit partition count keeps
+    the expansion parallel.
+    """
+    spark = units.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return units.repartition(n, "user_id")
+
+
 def threshold(k: int, n: int) -> float:
     """Key threshold that leaves ``k`` keys below it with a wide margin."""
     if n <= 0:
@@ -60,14 +73,13 @@ def _candidate_draws(seed: int, replicates: int, thresholds: dict):
     def draw(batches):
         for pdf in batches:
             reps_out, keys_out, idx_out = [], [], []
-            roles = pdf["role"].to_numpy()
+            arms = pdf["arm"].to_numpy()
             groups = pdf["exp_group"].to_numpy()
             uids = pdf["user_id"].to_numpy()
             for i in range(len(pdf)):
-                role = roles[i]
-                t = thresholds[role]
+                t = thresholds[int(arms[i])]
                 rng = np.random.default_rng(
-                    [seed & _MASK, int(groups[i]) & _MASK, int(uids[i]) & _MASK, 0 if role == "a" else 1]
+                    [seed & _MASK, int(groups[i]) & _MASK, int(uids[i]) & _MASK, int(arms[i])]
                 )
                 if t >= 1.0:
                     reps = np.arange(replicates)
@@ -84,7 +96,7 @@ def _candidate_draws(seed: int, replicates: int, thresholds: dict):
             idx = np.concatenate(idx_out)
             yield pd.DataFrame({
                 "replicate": (np.concatenate(reps_out) + 1).astype("int32"),
-                "role": roles[idx],
+                "arm": arms[idx].astype("int32"),
                 "exp_group": groups[idx].astype("int32"),
                 "user_id": uids[idx].astype("int64"),
                 "ctr": pdf["ctr"].to_numpy()[idx].astype("float64"),
@@ -98,6 +110,32 @@ def _smallest(draws: DataFrame, k: int) -> DataFrame:
     return draws.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
 
 
+def _draws(units: DataFrame, replicates: int, k: int, seed: int, sizes: dict) -> DataFrame:
+    if any(k > n for n in sizes.values()):
+        raise ValueError("sample size larger than an arm")
+    thresholds = {0: threshold(k, sizes["a"]), 1: threshold(k, sizes["b"])}
+    coded = spread(units).select(
+        F.when(F.col("role") == "a", 0).otherwise(1).alias("arm"), "exp_group", "user_id", "ctr"
+    )
+    return coded.mapInPandas(_candidate_draws(seed, replicates, thresholds), DRAW_SCHEMA).select(
+        "replicate", F.when(F.col("arm") == 0, "a").otherwise("b").alias("role"),
+        "exp_group", "user_id", "ctr", "key",
+    )
+
+
+def _exact_redraw(units: DataFrame, redo, k: int, seed: int) -> DataFrame:
+    """Samples for the listed (replicate, role) pairs from full key draws over the arm."""
+    exact = None
+    for role in sorted({r for _, r in redo}):
+        reps = [rep for rep, r in redo if r == role]
+        full = units.where(F.col("role") == role).select(
+            F.explode(F.array(*[F.lit(int(x)) for x in reps])).alias("replicate"),
+            "role", "exp_group", "user_id", "ctr",
+        ).withColumn("key", uniform(seed + 1, "replicate", "exp_group", "user_id"))
+        exact = full if exact is None else exact.unionByName(full)
+    return _smallest(exact, k)
+
+
 def subsample(units: DataFrame, replicates: int, k: int, seed: int, sizes: dict) -> DataFrame:
     """``replicates`` samples of exactly ``k`` distinct units per arm role.
 
@@ -105,13 +143,7 @@ def subsample(units: DataFrame, replicates: int, k: int, seed: int, sizes: dict)
     ``sizes`` maps role to its unit count. Returns
     ``(replicate, role, exp_group, user_id, ctr)``, materialised.
     """
-    if any(k > n for n in sizes.values()):
-        raise ValueError("sample size larger than an arm")
-    thresholds = {r: threshold(k, n) for r, n in sizes.items()}
-    draws = units.select("role", "exp_group", "user_id", "ctr").mapInPandas(
-        _candidate_draws(seed, replicates, thresholds), DRAW_SCHEMA
-    )
-    picked = materialize(_smallest(draws, k))
+    picked = materialize(_smallest(_draws(units, replicates, k, seed, sizes), k))
     short = (
         picked.groupBy("replicate", "role").count().where(F.col("count") < k)
         .unionByName(_missing_groups(picked, replicates, list(sizes)))
@@ -122,15 +154,29 @@ def subsample(units: DataFrame, replicates: int, k: int, seed: int, sizes: dict)
     keep = picked.join(
         units.sparkSession.createDataFrame(redo, "replicate int, role string"), ["replicate", "role"], "left_anti"
     )
-    exact = None
-    for role in sorted({r for _, r in redo}):
-        reps = [rep for rep, r in redo if r == role]
-        full = units.where(F.col("role") == role).select(
-            F.explode(F.array(*[F.lit(int(x)) for x in reps])).alias("replicate"),
-            "role", "exp_group", "user_id", "ctr",
-        ).withColumn("key", uniform(seed + 1, "replicate", "exp_group", "user_id"))
-        exact = full if exact is None else exact.unionByName(full)
-    return keep.unionByName(_smallest(exact, k)).drop("key")
+    return keep.unionByName(_exact_redraw(units, redo, k, seed)).drop("key")
+
+
+def replicate_moments(units: DataFrame, replicates: int, k: int, seed: int, sizes: dict) -> DataFrame:
+    """Per replicate: count, mean and variance of ``ctr`` in each arm's sample.
+
+    Only the per-replicate moments are kept (materialised, one row per
+    replicate); a replicate whose sample fell short of ``k`` is recomputed
+    from an exact redraw, so every row describes two samples of exactly ``k``.
+    """
+    from feedpulse.operators.experiments import two_sample_moments
+
+    picked = _smallest(_draws(units, replicates, k, seed, sizes), k)
+    moments = materialize(two_sample_moments(picked, "ctr", by=["replicate"]))
+    spark = units.sparkSession
+    grid = spark.range(1, replicates + 1).select(F.col("id").cast("int").alias("replicate"))
+    short = grid.join(moments.where((F.col("n_a") == k) & (F.col("n_b") == k)), "replicate", "left_anti")
+    redo = [(r.replicate, role) for r in short.collect() for role in ("a", "b")]
+    if not redo:
+        return moments
+    keep = moments.join(spark.createDataFrame(sorted({(r,) for r, _ in redo}), "replicate int"), "replicate", "left_anti")
+    fixed = two_sample_moments(_exact_redraw(units, redo, k, seed), "ctr", by=["replicate"])
+    return keep.unionByName(fixed)
 
 
 def _missing_groups(picked: DataFrame, replicates: int, roles) -> DataFrame:
@@ -147,7 +193,7 @@ def _missing_groups(picked: DataFrame, replicates: int, roles) -> DataFrame:
 
 def poisson_bootstrap(units: DataFrame, replicates: int, seed: int) -> DataFrame:
     """Per (replicate, role, exp_group): Poisson(1)-weighted likes, views and CTR."""
-    x = units.select(
+    x = spread(units).select(
         "role", "exp_group", "user_id", "likes", "views",
         F.explode(F.sequence(F.lit(1), F.lit(int(replicates)))).alias("replicate"),
     )

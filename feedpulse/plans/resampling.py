@@ -46,9 +46,8 @@ def aa_subsample(
     return sample.select("replicate", F.col("exp_group").cast("int"), "user_id", "ctr")
 
 
-def _pvalues(sample: DataFrame, k: int) -> DataFrame:
-    m = X.two_sample_moments(sample, "ctr", by=["replicate"])
-    return X.student_t(m).select(
+def _pvalues(moments: DataFrame, k: int) -> DataFrame:
+    return X.student_t(moments).select(
         F.col("replicate").cast("int"),
         F.lit(k).cast("long").alias("k"),
         "mean_a",
@@ -59,13 +58,22 @@ def _pvalues(sample: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _replicate_pvalues(spark, tables_dir, experiment_id, replicates, k, seed):
+    units, _ = _ctr_units(spark, tables_dir, experiment_id)
+    sizes = _sizes(units)
+    k_eff = min(int(k), sizes["a"], sizes["b"])
+    if k_eff < 1:
+        raise ValueError("an arm of the experiment has no units")
+    moments = RS.replicate_moments(units, replicates, k_eff, seed, sizes)
+    return _pvalues(moments, k_eff), k_eff, sizes
+
+
 def aa_pvalues(
     spark: SparkSession, tables_dir: str, experiment_id: int = 11, replicates: int = 10000, k: int = 500,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Student t-test of the two arms' user CTRs for every A/A replicate."""
-    sample, k_eff, _ = _sample(spark, tables_dir, experiment_id, replicates, k, seed)
-    return _pvalues(sample, k_eff)
+    return _replicate_pvalues(spark, tables_dir, experiment_id, replicates, k, seed)[0]
 
 
 def pvalue_histogram(pvalues: DataFrame, bins: int = 20) -> DataFrame:
@@ -107,10 +115,10 @@ def aa_test_validation(
     The per-replicate p-values and their histogram are stored as tables; the
     summary is computed from the stored p-values.
     """
-    sample, k_eff, sizes = _sample(spark, tables_dir, experiment_id, replicates, k, seed)
+    pvalues, k_eff, sizes = _replicate_pvalues(spark, tables_dir, experiment_id, replicates, k, seed)
     root = storage.job_dir(spark, "aa_test_validation", tables_dir, output)
     pv_path = os.path.join(root, f"experiment_id={experiment_id}", "pvalues")
-    _pvalues(sample, k_eff).write.mode("overwrite").parquet(pv_path)
+    pvalues.write.mode("overwrite").parquet(pv_path)
     stored = spark.read.parquet(pv_path)
     pvalue_histogram(stored).write.mode("overwrite").parquet(
         os.path.join(root, f"experiment_id={experiment_id}", "histogram")
