@@ -203,37 +203,70 @@ def daily_engagement(feed: DataFrame, messages: DataFrame, first_day, last_day)
     )
 
 
+def rolling_distinct_users(feed: DataFrame, first_day, last_day, window_days: int) -> DataFrame:
+    """Exact distinct feed users over the ``window_days`` days ending on each day
+    of ``[first_day, last_day]`` (every day present, 0 when none).
+
+    A user active on day ``a`` is counted for the window ends ``a .. a+W-1``.
+    Per user, consecutive active days closer than ``W + 1`` days give one
+    unbroken run of covered ends, so each run adds +1 at its first day and -1
+    ``W`` days after its last; a running sum of these deltas over the calendar
+    is the distinct count. The work is one pass over distinct (user, day)
+    pairs plus windows over one user's days, instead of copying every pair
+    into ``W`` windows.
+    """
+    spark = feed.sparkSession
+    lo, hi = C.as_date(first_day), C.as_date(last_day)
+    w = int(window_days)
+    pairs = (
+        feed.where(C.time_between_days(lo - dt.timedelta(days=w - 1), hi))
+        .select("user_id", C.day().alias("day"))
+        .distinct()
+    )
+    by_user = Window.partitionBy("user_id").orderBy("day")
+    runs = pairs.select(
+        "day",
+        F.lag("day").over(by_user).alias("_prev"),
+        F.lead("day").over(by_user).alias("_next"),
+    )
+    starts = runs.where(F.col("_prev").isNull() | (F.datediff("day", "_prev") > w)).select(
+        F.col("day").alias("date"), F.lit(1).alias("delta")
+    )
+    ends = runs.where(F.col("_next").isNull() | (F.datediff("_next", "day") > w)).select(
+        F.date_add("day", w).alias("date"), F.lit(-1).alias("delta")
+    )
+    deltas = starts.unionByName(ends).groupBy("date").agg(F.sum("delta").alias("delta"))
+    # One row per calendar day: the running sum is a window over the span's days.
+    upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        calendar(spark, lo - dt.timedelta(days=w), hi)
+        .join(deltas, "date", "left")
+        .select("date", F.sum(F.coalesce("delta", F.lit(0))).over(upto).alias("users"))
+        .where(F.col("date").between(C.date_lit(lo), C.date_lit(hi)))
+        .select("date", F.col("users").cast("long").alias("users"))
+    )
+
+
 def weekly_users(feed: DataFrame, first_day, last_day) -> DataFrame:
     """Rolling seven-day user volume per day of ``[first_day, last_day]``.
 
     ``user_days_7d`` sums daily distinct users over ``d-6..d`` and
     ``baseline_user_days`` over the eight days ``d-13..d-6``. ``weekly_users``
-    is the exact number of distinct users in ``d-6..d``: each distinct
-    ``(user, day)`` pair is spread to the seven windows that contain it and
-    counted there, which stays a partitioned aggregate at any size.
+    is the exact number of distinct users in ``d-6..d``.
     """
     spark = feed.sparkSession
     lo, hi = C.as_date(first_day), C.as_date(last_day)
     span_lo = lo - dt.timedelta(days=13)
     dau = daily_users(feed, span_lo, hi)
     cal = calendar(spark, span_lo, hi).join(dau, "date", "left").fillna(0, ["dau"])
+    # The calendar has one row per day, so an unpartitioned window over it is small.
     w = Window.orderBy("date")
     rolled = cal.select(
         "date",
         F.sum("dau").over(w.rowsBetween(-6, 0)).alias("user_days_7d"),
         F.sum("dau").over(w.rowsBetween(-13, -6)).alias("baseline_user_days"),
     )
-    pairs = (
-        feed.where(C.time_between_days(lo - dt.timedelta(days=6), hi))
-        .select("user_id", C.day().alias("day"))
-        .distinct()
-    )
-    distinct7 = (
-        pairs.select("user_id", F.explode(F.sequence(F.col("day"), F.date_add("day", 6))).alias("date"))
-        .where(F.col("date").between(C.date_lit(lo), C.date_lit(hi)))
-        .groupBy("date")
-        .agg(F.count_distinct("user_id").alias("weekly_users"))
-    )
+    distinct7 = rolling_distinct_users(feed, lo, hi, 7).withColumnRenamed("users", "weekly_users")
     return (
         rolled.where(F.col("date").between(C.date_lit(lo), C.date_lit(hi)))
         .join(distinct7, "date", "left")
@@ -247,6 +280,44 @@ def weekly_users(feed: DataFrame, first_day, last_day) -> DataFrame:
     )
 
 
+def stickiness(feed: DataFrame, first_day, last_day, window_days: int = 28) -> DataFrame:
+    """Per day: daily users, distinct users of the trailing ``window_days`` days
+    and their ratio (how many of the month's users come on a given day)."""
+    lo, hi = C.as_date(first_day), C.as_date(last_day)
+    dau = daily_users(feed, lo, hi)
+    monthly = rolling_distinct_users(feed, lo, hi, window_days)
+    return monthly.join(dau, "date", "left").select(
+        "date",
+        F.coalesce("dau", F.lit(0)).cast("long").alias("dau"),
+        F.col("users").alias("mau"),
+        C.ratio(F.coalesce("dau", F.lit(0)), "users").alias("stickiness"),
+    )
+
+
+def retention_cohorts(feed: DataFrame, as_of, weeks: int = 8) -> DataFrame:
+    """Weekly cohorts by first feed week (weeks start on Monday, UTC): cohort
+    size and users active in each of the following ``weeks`` weeks."""
+    history = feed.where(C.time_before(as_of))
+    pairs = history.select("user_id", F.to_date(F.date_trunc("week", "time")).alias("week")).distinct()
+    first = pairs.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    offset = (F.datediff("week", "cohort_week") / 7).cast("int")
+    active = (
+        pairs.join(first, "user_id")
+        .select("cohort_week", offset.alias("week_offset"))
+        .where(F.col("week_offset") <= weeks)
+        .groupBy("cohort_week", "week_offset")
+        .agg(F.count("*").alias("active_users"))
+    )
+    sizes = first.groupBy("cohort_week").agg(F.count("*").alias("cohort_users"))
+    return active.join(sizes, "cohort_week").select(
+        "cohort_week",
+        "week_offset",
+        "cohort_users",
+        "active_users",
+        C.pct("active_users", "cohort_users").alias("retention_pct"),
+    )
+
+
 def digest_days(feed: DataFrame, messages: DataFrame, first_day, last_day, churn_days: int = 15) -> DataFrame:
     """Per day in ``[first_day, last_day]`` with feed rows: dau, likes and views
     (any post_id), new and churned users (first and last days over all feed

@@ -224,3 +224,47 @@ SELECT r.date, user_days_7d, baseline_user_days,
 FROM rolled r
 WHERE r.date BETWEEN DATE '2025-02-03' AND DATE '2025-03-30'
 """
+
+
+def dau_mau_stickiness(
+    spark: SparkSession, tables_dir: str, first_day=DATA_FIRST_DAY, last_day=DATA_LAST_DAY, window_days: int = 28
+) -> DataFrame:
+    """Daily users against distinct users of the trailing 28 days, per day."""
+    return metrics.stickiness(tables.feed_actions(spark, tables_dir), first_day, last_day, window_days)
+
+
+DAU_MAU_STICKINESS_SQL = """
+WITH cal AS (
+  SELECT CAST(d AS DATE) AS date FROM generate_series(DATE '2025-02-03', DATE '2025-03-30', INTERVAL 1 DAY) t(d)
+), pairs AS (
+  SELECT DISTINCT user_id, CAST(timezone('UTC', time) AS DATE) AS day FROM feed_actions
+), dau AS (SELECT day AS date, count(*) AS dau FROM pairs GROUP BY 1)
+SELECT cal.date, coalesce(dau.dau, 0) AS dau,
+       (SELECT count(DISTINCT user_id) FROM pairs WHERE day BETWEEN cal.date - INTERVAL 27 DAY AND cal.date) AS mau,
+       CAST(coalesce(dau.dau, 0) AS DOUBLE) / NULLIF((SELECT count(DISTINCT user_id) FROM pairs
+         WHERE day BETWEEN cal.date - INTERVAL 27 DAY AND cal.date), 0) AS stickiness
+FROM cal LEFT JOIN dau USING (date)
+"""
+
+
+def retention_cohorts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, weeks: int = 8) -> DataFrame:
+    """Weekly first-seen cohorts and the share of each still active in later weeks."""
+    return metrics.retention_cohorts(tables.feed_actions(spark, tables_dir), as_of, weeks)
+
+
+RETENTION_COHORTS_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', time)) AS DATE) AS week
+  FROM feed_actions WHERE timezone('UTC', time) < TIMESTAMP '2025-03-31 00:00:00'
+), first AS (SELECT user_id, min(week) AS cohort_week FROM pairs GROUP BY 1),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM first GROUP BY 1),
+active AS (
+  SELECT f.cohort_week, CAST((p.week - f.cohort_week) / 7 AS INTEGER) AS week_offset, count(*) AS active_users
+  FROM pairs p JOIN first f USING (user_id)
+  WHERE (p.week - f.cohort_week) / 7 <= 8
+  GROUP BY 1, 2
+)
+SELECT a.cohort_week, a.week_offset, s.cohort_users, a.active_users,
+       100.0 * a.active_users / s.cohort_users AS retention_pct
+FROM active a JOIN sizes s USING (cohort_week)
+"""

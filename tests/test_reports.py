@@ -12,6 +12,8 @@ CASES = [
     ("user_lifecycle", reports.user_lifecycle, reports.USER_LIFECYCLE_SQL),
     ("daily_engagement", reports.daily_engagement, reports.DAILY_ENGAGEMENT_SQL),
     ("weekly_users", reports.weekly_users, reports.WEEKLY_USERS_SQL),
+    ("dau_mau_stickiness", reports.dau_mau_stickiness, reports.DAU_MAU_STICKINESS_SQL),
+    ("retention_cohorts", reports.retention_cohorts, reports.RETENTION_COHORTS_SQL),
 ]
 
 
