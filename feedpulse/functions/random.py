@@ -24,6 +24,13 @@ def uniform(seed: int, *keys) -> Column:
     return h.bitwiseAND(F.lit(_MANTISSA)).cast("double") / F.lit(float(1 << 53))
 
 
+def normal(seed: int, *keys) -> Column:
+    """A standard normal draw fixed by the seed and the key columns (Box-Muller)."""
+    u1 = F.lit(1.0) - uniform(seed, F.lit(1), *keys)
+    u2 = uniform(seed, F.lit(2), *keys)
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+
+
 def poisson_cdf(mean: float = 1.0, tail: float = 1e-17) -> list[float]:
     """Cumulative Poisson probabilities P(X <= k) for k = 0, 1, ... until the
     remaining tail is below ``tail``."""
