@@ -122,9 +122,9 @@ def anomaly_alerts(
     judged = A.judge(_banded(spark, tables_dir, buckets, centered=False))
     root = storage.job_dir(spark, "anomaly_alerts", tables_dir, output)
     stamp = C.as_timestamp(as_of).strftime("%Y%m%dT%H%M%S")
-    chart = os.path.join(root, "bands", f"as_of={stamp}")
+    chart = storage.run_dir(os.path.join(root, "bands", f"as_of={stamp}"))
     judged.select("metric", "ts", "value", "q25", "q75", "down", "up", "deviation_pct", "jump", "is_alert") \
-        .write.mode("overwrite").parquet(chart)
+        .write.parquet(chart)
     stored = spark.read.parquet(chart).join(F.broadcast(tables.alert_rules(spark, tables_dir)), "metric")
     alerts = A.latest_alerts(stored).select(
         "metric",

@@ -116,13 +116,13 @@ def aa_test_validation(
     summary is computed from the stored p-values.
     """
     pvalues, k_eff, sizes = _replicate_pvalues(spark, tables_dir, experiment_id, replicates, k, seed)
-    root = storage.job_dir(spark, "aa_test_validation", tables_dir, output)
-    pv_path = os.path.join(root, f"experiment_id={experiment_id}", "pvalues")
-    pvalues.write.mode("overwrite").parquet(pv_path)
-    stored = spark.read.parquet(pv_path)
-    pvalue_histogram(stored).write.mode("overwrite").parquet(
-        os.path.join(root, f"experiment_id={experiment_id}", "histogram")
+    root = storage.run_dir(
+        os.path.join(storage.job_dir(spark, "aa_test_validation", tables_dir, output), f"experiment_id={experiment_id}")
     )
+    pv_path = os.path.join(root, "pvalues")
+    pvalues.write.parquet(pv_path)
+    stored = spark.read.parquet(pv_path)
+    pvalue_histogram(stored).write.parquet(os.path.join(root, "histogram"))
     return stored.agg(
         F.count("*").alias("replicates"),
         F.avg(F.when(F.col("p_value").isNotNull(), (F.col("p_value") <= alpha).cast("double"))).alias("share_significant"),

@@ -8,9 +8,11 @@ with no such setting gets a fresh private folder, so tests can run anywhere.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +55,16 @@ def job_dir(spark: SparkSession, job: str, source: str, explicit: str | None = N
     return os.path.join(output_root(spark, explicit), job, source_key(source))
 
 
+def run_dir(base: str) -> str:
+    """A folder for this run's output under ``base``, never used before.
+
+    Chart tables and per-run results go to a fresh folder each run, so no
+    earlier output is ever removed or overwritten.
+    """
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return os.path.join(base, f"run={stamp}-{uuid.uuid4().hex[:8]}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder.
 

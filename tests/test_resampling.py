@@ -97,7 +97,7 @@ def test_aa_validation_is_calibrated(spark, sf001, tmp_path):
     r = P.aa_test_validation(spark, sf001, replicates=2000, k=30, output=str(tmp_path)).first()
     assert r.replicates == 2000 and r.sample_size == 30
     assert abs(r.share_significant - 0.05) <= 4 * math.sqrt(0.05 * 0.95 / 2000) + 0.02
-    assert spark.read.parquet(f"{tmp_path}/aa_test_validation/*/experiment_id=11/histogram").count() == 20
+    assert spark.read.parquet(f"{tmp_path}/aa_test_validation/*/experiment_id=11/*/histogram").count() == 20
 
 
 def test_ab_report_methods(spark, sf001):
