@@ -136,7 +136,7 @@ def bands(series: DataFrame, rules: DataFrame, centered: bool) -> DataFrame:
     return x.withColumn("up", up).withColumn("down", down)
 
 
-def judge(banded: DataFrame) -> DataFrame:
+def apply_rule(banded: DataFrame) -> DataFrame:
     """Add deviation from the band middle, the jump ratio and the alert flag."""
     order = Window.partitionBy("metric").orderBy("ts")
     v = F.col("value")
@@ -153,10 +153,10 @@ def judge(banded: DataFrame) -> DataFrame:
     return x.withColumn("is_alert", flag)
 
 
-def latest_alerts(judged: DataFrame) -> DataFrame:
+def latest_alerts(checked: DataFrame) -> DataFrame:
     """Rows of the last bucket of each series that break a rule."""
     last = Window.partitionBy("metric").orderBy(F.desc("ts"))
-    return judged.withColumn("_r", F.row_number().over(last)).where((F.col("_r") == 1) & F.col("is_alert")).drop("_r")
+    return checked.withColumn("_r", F.row_number().over(last)).where((F.col("_r") == 1) & F.col("is_alert")).drop("_r")
 
 
 def alert_text() -> F.Column:

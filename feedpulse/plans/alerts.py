@@ -97,7 +97,7 @@ BACKTEST_COLUMNS = ["metric", "ts", "value", "down", "up", "deviation_pct", "jum
 def alert_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the alert rule over every bucket, as a live run at that moment saw it."""
     b = _banded(spark, tables_dir, bucket_metrics(spark, tables_dir), centered=False)
-    return A.judge(b).select(*BACKTEST_COLUMNS)
+    return A.apply_rule(b).select(*BACKTEST_COLUMNS)
 
 
 def alert_backtest_filled(
@@ -106,24 +106,24 @@ def alert_backtest_filled(
     """Replay the alert rule over a gap-free series, so outages raise alerts."""
     buckets = bucket_metrics_filled(spark, tables_dir, start, end)
     b = _banded(spark, tables_dir, buckets, centered=False)
-    return A.judge(b).select(*BACKTEST_COLUMNS)
+    return A.apply_rule(b).select(*BACKTEST_COLUMNS)
 
 
 def anomaly_alerts(
     spark: SparkSession, tables_dir: str, as_of=DEFAULT_ALERT_AS_OF, output: str | None = None
 ) -> DataFrame:
-    """The live alert run at ``as_of``: judge the latest closed bucket of each
+    """The live alert run at ``as_of``: check the latest closed bucket of each
     metric and post one outbox message per offending metric.
 
     The band series of the run is stored as chart data beside the outbox.
     """
     start, end = A.alert_window(as_of)
     buckets = bucket_metrics(spark, tables_dir, start, end)
-    judged = A.judge(_banded(spark, tables_dir, buckets, centered=False))
+    checked = A.apply_rule(_banded(spark, tables_dir, buckets, centered=False))
     root = storage.job_dir(spark, "anomaly_alerts", tables_dir, output)
     stamp = C.as_timestamp(as_of).strftime("%Y%m%dT%H%M%S")
     chart = storage.run_dir(os.path.join(root, "bands", f"as_of={stamp}"))
-    judged.select("metric", "ts", "value", "q25", "q75", "down", "up", "deviation_pct", "jump", "is_alert") \
+    checked.select("metric", "ts", "value", "q25", "q75", "down", "up", "deviation_pct", "jump", "is_alert") \
         .write.parquet(chart)
     stored = spark.read.parquet(chart).join(F.broadcast(tables.alert_rules(spark, tables_dir)), "metric")
     alerts = A.latest_alerts(stored).select(
@@ -190,7 +190,7 @@ series AS (
 )"""
 
 
-_JUDGED_SELECT = """
+_FLAGGED_SELECT = """
 SELECT metric, ts, value, down, up,
        100.0 * (value / NULLIF((up + down) / 2, 0) - 1) AS deviation_pct,
        abs(value / NULLIF((value + two_back) / 2, 0) - 1) AS jump,
@@ -200,5 +200,5 @@ FROM banded
 """
 
 IQR_BANDS_SQL = _band_series_sql(BUCKET_METRICS_SQL, True) + "\nSELECT metric, ts, value, q25, q75, down, up FROM banded\n"
-ALERT_BACKTEST_SQL = _band_series_sql(BUCKET_METRICS_SQL, False) + _JUDGED_SELECT
-ALERT_BACKTEST_FILLED_SQL = _band_series_sql(BUCKET_METRICS_FILLED_SQL, False) + _JUDGED_SELECT
+ALERT_BACKTEST_SQL = _band_series_sql(BUCKET_METRICS_SQL, False) + _FLAGGED_SELECT
+ALERT_BACKTEST_FILLED_SQL = _band_series_sql(BUCKET_METRICS_FILLED_SQL, False) + _FLAGGED_SELECT

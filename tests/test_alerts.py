@@ -38,7 +38,7 @@ def _series(spark, values, metric="views", n=5, a=3.0):
 ])
 def test_band_case_by_hand(spark, x, deviation, jump, alert):
     series, rules = _series(spark, [100, 102, 98, 101, 99, 103, 97, 100, 102, x])
-    rows = A.judge(A.bands(series, rules, centered=False)).orderBy("ts").collect()
+    rows = A.apply_rule(A.bands(series, rules, centered=False)).orderBy("ts").collect()
     assert [r.q25 for r in rows[:5]] == [None] * 5
     assert [r.q25 for r in rows[5:]] == [99, 99, 98, 99, 99]
     assert [r.q75 for r in rows[5:]] == [101, 102, 101, 101, 102]
@@ -52,7 +52,7 @@ def test_band_case_by_hand(spark, x, deviation, jump, alert):
 
 def test_short_series_alerts_on_jump_only(spark):
     series, rules = _series(spark, [100, 100, 160])
-    last = A.judge(A.bands(series, rules, centered=False)).orderBy(F.desc("ts")).first()
+    last = A.apply_rule(A.bands(series, rules, centered=False)).orderBy(F.desc("ts")).first()
     assert last.up is None and last.down is None
     assert last.is_alert is True
 
