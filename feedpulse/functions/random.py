@@ -53,6 +53,15 @@ def poisson_weight(u: Column, mean: float = 1.0) -> Column:
     return w
 
 
-def hash_bucket(c, buckets: int) -> Column:
-    """A fixed pseudo-random bucket ``0..buckets-1`` of a key."""
+def hash_bucket(c, buckets: int, portable: bool = False) -> Column:
+    """A fixed pseudo-random bucket ``0..buckets-1`` of a key.
+
+    The default uses Spark's ``xxhash64``. ``portable=True`` uses the first 32
+    bits of the key's MD5 digest instead, which any SQL engine can compute
+    (for example ``('0x' || substr(md5(key), 1, 8))::bigint % n``), so bucket
+    membership can be reproduced outside Spark.
+    """
+    if portable:
+        digest = F.conv(F.substring(F.md5(col(c).cast("string")), 1, 8), 16, 10).cast("long")
+        return F.pmod(digest, F.lit(buckets)).cast("int")
     return F.pmod(F.xxhash64(col(c)), F.lit(buckets)).cast("int")

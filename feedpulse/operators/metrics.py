@@ -247,12 +247,15 @@ def rolling_distinct_users(feed: DataFrame, first_day, last_day, window_days: in
     )
 
 
-def weekly_users(feed: DataFrame, first_day, last_day) -> DataFrame:
+def weekly_users(feed: DataFrame, first_day, last_day, baseline_days: int = 8) -> DataFrame:
     """Rolling seven-day user volume per day of ``[first_day, last_day]``.
 
     ``user_days_7d`` sums daily distinct users over ``d-6..d`` and
-    ``baseline_user_days`` over the eight days ``d-13..d-6``. ``weekly_users``
-    is the exact number of distinct users in ``d-6..d``.
+    ``baseline_user_days`` over the ``baseline_days`` days starting at
+    ``d-13``: by default the eight days ``d-13..d-6``, which overlap the
+    current week by one day (a flat series then shows -12.5%); use 7 for the
+    previous calendar week ``d-13..d-7``. ``weekly_users`` is the exact number
+    of distinct users in ``d-6..d``.
     """
     spark = feed.sparkSession
     lo, hi = C.as_date(first_day), C.as_date(last_day)
@@ -264,7 +267,7 @@ def weekly_users(feed: DataFrame, first_day, last_day) -> DataFrame:
     rolled = cal.select(
         "date",
         F.sum("dau").over(w.rowsBetween(-6, 0)).alias("user_days_7d"),
-        F.sum("dau").over(w.rowsBetween(-13, -6)).alias("baseline_user_days"),
+        F.sum("dau").over(w.rowsBetween(-13, -14 + int(baseline_days))).alias("baseline_user_days"),
     )
     distinct7 = rolling_distinct_users(feed, lo, hi, 7).withColumnRenamed("users", "weekly_users")
     return (

@@ -110,15 +110,21 @@ def alert_backtest_filled(
 
 
 def anomaly_alerts(
-    spark: SparkSession, tables_dir: str, as_of=DEFAULT_ALERT_AS_OF, output: str | None = None
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_ALERT_AS_OF, output: str | None = None,
+    fill_gaps: bool = False,
 ) -> DataFrame:
     """The live alert run at ``as_of``: check the latest closed bucket of each
     metric and post one outbox message per offending metric.
 
-    The band series of the run is stored as chart data beside the outbox.
+    The band series counts only buckets with feed rows; ``fill_gaps=True``
+    includes every bucket of the window with zeros, so an ingestion outage
+    raises alerts. The band series of the run is stored as chart data.
     """
     start, end = A.alert_window(as_of)
-    buckets = bucket_metrics(spark, tables_dir, start, end)
+    if fill_gaps:
+        buckets = bucket_metrics_filled(spark, tables_dir, start, end)
+    else:
+        buckets = bucket_metrics(spark, tables_dir, start, end)
     checked = A.apply_rule(_banded(spark, tables_dir, buckets, centered=False))
     root = storage.job_dir(spark, "anomaly_alerts", tables_dir, output)
     stamp = C.as_timestamp(as_of).strftime("%Y%m%dT%H%M%S")

@@ -80,10 +80,17 @@ WHERE cur.date >= DATE '2025-02-03'
 """
 
 
-def daily_digest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
+def daily_digest(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, output: str | None = None, round_first: bool = True
+) -> DataFrame:
     """One-row digest of the day before ``as_of``: seven metrics with their
     day-over-day change, weekly volume and the top post; the text is posted
-    to the outbox once per day."""
+    to the outbox once per day.
+
+    Ratio metrics are shown rounded to two places, and by default their
+    change is computed from the rounded value of the day (as the digest
+    has always been read); ``round_first=False`` uses the unrounded value.
+    """
     d = C.day_offset(as_of, -1)
     feed = tables.feed_actions(spark, tables_dir).where(C.time_before(as_of))
     msgs = tables.message_actions(spark, tables_dir).where(C.time_before(as_of))
@@ -106,7 +113,8 @@ def daily_digest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, outp
         if m in counts:
             cols += [F.col(m).cast("long").alias(m), C.round2(C.pct_change(m, f"_{m}_prev")).alias(f"{m}_dtd_pct")]
         else:
-            cols += [C.round2(m).alias(m), C.round2(C.pct_change(C.round2(m), f"_{m}_prev")).alias(f"{m}_dtd_pct")]
+            current = C.round2(m) if round_first else F.col(m)
+            cols += [C.round2(m).alias(m), C.round2(C.pct_change(current, f"_{m}_prev")).alias(f"{m}_dtd_pct")]
     top = M.top_post(feed, d).select(
         F.col("post_id").alias("top_post_id"), F.col("likes").alias("top_post_likes"), F.col("views").alias("top_post_views")
     )

@@ -151,16 +151,32 @@ def _read_report(spark, path, first_day, last_day) -> DataFrame:
 
 
 def dimension_report_etl(
-    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, output: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    as_of=DEFAULT_AS_OF,
+    output: str | None = None,
+    received: str = "history",
+    keep_unknown: bool = False,
+    append: bool = False,
 ) -> DataFrame:
     """Daily job: the report of the day before ``as_of``, stored as that day's
-    partition of the report table (a rerun replaces it)."""
+    partition of the report table.
+
+    By default a rerun replaces the day's partition. ``append=True`` adds the
+    rows instead, for tables fed by several writers (a retried append can
+    then duplicate a day). ``received`` and ``keep_unknown`` choose how the
+    messenger side is counted (see :func:`feedpulse.operators.dimensions.report`).
+    """
     d = C.day_offset(as_of, -1)
     feed = tables.feed_actions(spark, tables_dir).where(C.time_before(as_of))
     msgs = tables.message_actions(spark, tables_dir).where(C.time_before(as_of))
-    rows = D.report(feed, msgs, d, d, history_end=as_of)
+    rows = D.report(feed, msgs, d, d, received=received, keep_unknown=keep_unknown, history_end=as_of)
     path = _report_table(spark, tables_dir, output)
-    partitions.write_days(rows.select(*REPORT_SCHEMA.fieldNames()), path)
+    out = rows.select(*REPORT_SCHEMA.fieldNames())
+    if append:
+        out.write.mode("append").partitionBy("event_date").parquet(path)
+    else:
+        partitions.write_days(out, path)
     return _read_report(spark, path, d, d)
 
 

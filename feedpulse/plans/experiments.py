@@ -319,21 +319,26 @@ SELECT CAST(21 AS BIGINT) AS experiment_id, (SELECT count(*) FROM a) AS n_a, (SE
 
 
 def linearized_likes(
-    spark: SparkSession, tables_dir: str, first_day="2025-02-17", last_day="2025-02-23"
+    spark: SparkSession, tables_dir: str, first_day="2025-02-17", last_day="2025-02-23", controls: dict | None = None
 ) -> DataFrame:
     """Per user: likes minus the mapped control arm's pooled CTR times views.
 
-    The control mapping comes from the 'ab' experiments: each treatment arm
-    maps to its control and each control to itself. Arms without a mapping are
-    dropped.
+    The control mapping comes from the 'ab' experiments (each treatment arm
+    maps to its control and each control to itself) unless ``controls`` gives
+    it as ``{arm: control_arm}``. Arms without a mapping are dropped.
     """
-    exps = tables.experiments(spark, tables_dir).where(F.col("kind") == "ab")
-    tables.parameter_rows(exps)
-    mapping = (
-        exps.select(F.col("treatment_group").alias("exp_group"), "control_group")
-        .unionByName(exps.select(F.col("control_group").alias("exp_group"), "control_group"))
-        .distinct()
-    )
+    if controls is not None:
+        mapping = spark.createDataFrame(
+            [(int(arm), int(ctrl)) for arm, ctrl in controls.items()], "exp_group int, control_group int"
+        )
+    else:
+        exps = tables.experiments(spark, tables_dir).where(F.col("kind") == "ab")
+        tables.parameter_rows(exps)
+        mapping = (
+            exps.select(F.col("treatment_group").alias("exp_group"), "control_group")
+            .unionByName(exps.select(F.col("control_group").alias("exp_group"), "control_group"))
+            .distinct()
+        )
     feed = tables.feed_actions(spark, tables_dir).where(C.time_between_days(first_day, last_day))
     units = feed.groupBy("exp_group", "user_id").agg(
         C.likes(False).alias("likes"), C.views(False).alias("views")
@@ -462,20 +467,22 @@ def experiment_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- hash buckets ---------------------------------------------------------------------
 
 
-def bucket_units(units: DataFrame, buckets: int = 50) -> DataFrame:
+def bucket_units(units: DataFrame, buckets: int = 50, portable_hash: bool = False) -> DataFrame:
     """Pool users into ``buckets`` fixed hash buckets per arm."""
     return (
-        units.withColumn("bucket", hash_bucket("user_id", buckets))
+        units.withColumn("bucket", hash_bucket("user_id", buckets, portable_hash))
         .groupBy("experiment_id", "role", "exp_group", "bucket")
         .agg(F.count("*").alias("users"), F.sum("likes").alias("likes"), F.sum("views").alias("views"))
         .withColumn("bucket_ctr", C.ratio("likes", "views"))
     )
 
 
-def bucket_ctr(spark: SparkSession, tables_dir: str, experiment_id: int = 21, buckets: int = 50) -> DataFrame:
+def bucket_ctr(
+    spark: SparkSession, tables_dir: str, experiment_id: int = 21, buckets: int = 50, portable_hash: bool = False
+) -> DataFrame:
     """Pooled CTR per arm and stable hash bucket of users."""
     units, _ = units_for(spark, tables_dir, [experiment_id])
-    return bucket_units(units, buckets).select(
+    return bucket_units(units, buckets, portable_hash).select(
         F.col("exp_group").cast("int"), "bucket", "users", "likes", "views", "bucket_ctr"
     )
 

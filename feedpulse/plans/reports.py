@@ -196,10 +196,10 @@ FROM f LEFT JOIN m USING (date)
 
 
 def weekly_users(
-    spark: SparkSession, tables_dir: str, first_day=DATA_FIRST_DAY, last_day=DATA_LAST_DAY
+    spark: SparkSession, tables_dir: str, first_day=DATA_FIRST_DAY, last_day=DATA_LAST_DAY, baseline_days: int = 8
 ) -> DataFrame:
     """Rolling seven-day user volume, its weekly change, and distinct weekly users."""
-    return metrics.weekly_users(tables.feed_actions(spark, tables_dir), first_day, last_day)
+    return metrics.weekly_users(tables.feed_actions(spark, tables_dir), first_day, last_day, baseline_days)
 
 
 WEEKLY_USERS_SQL = """

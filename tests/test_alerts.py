@@ -78,3 +78,10 @@ def test_anomaly_alerts_post_once(spark, sf001, tmp_path):
     box = spark.read.parquet(f"{out}/outbox/*").where("kind = 'anomaly_alert'")
     assert box.count() == len(first)
     assert all(r.ts <= dt.datetime(2025, 3, 5, 10, 15) for r in first)
+
+
+def test_filled_series_alerts_during_outage(spark, sf001, tmp_path):
+    rows = alerts.anomaly_alerts(spark, sf001, as_of="2025-03-05 10:40:00", output=str(tmp_path), fill_gaps=True).collect()
+    assert rows and {r.ts for r in rows} == {dt.datetime(2025, 3, 5, 10, 15)}
+    for r in rows:
+        assert (r.down is not None and r.value < r.down) or (r.up is not None and r.value > r.up) or r.jump > 0.2

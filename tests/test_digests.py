@@ -69,3 +69,18 @@ def test_weekly_volume_hand_case(spark):
     assert r.baseline_user_days == 800
     assert r.wtw_change_pct == pytest.approx(-12.5)
     assert r.weekly_users == 100
+
+
+def test_baseline_of_seven_days(spark):
+    rows = [(u, dt.datetime(2025, 1, d, 12)) for u in range(100) for d in range(1, 15)]
+    feed = spark.createDataFrame(rows, "user_id long, time timestamp")
+    r = M.weekly_users(feed, "2025-01-14", "2025-01-14", baseline_days=7).first()
+    assert r.baseline_user_days == 700
+    assert r.wtw_change_pct == pytest.approx(0.0)
+
+
+def test_digest_rounding_switch(spark, sf001, tmp_path):
+    a = digests.daily_digest(spark, sf001, output=str(tmp_path / "a")).first()
+    b = digests.daily_digest(spark, sf001, output=str(tmp_path / "b"), round_first=False).first()
+    assert a.ctr_pct == b.ctr_pct and a.dau_dtd_pct == b.dau_dtd_pct
+    assert abs(a.ctr_pct_dtd_pct - b.ctr_pct_dtd_pct) <= 0.05

@@ -95,3 +95,11 @@ def test_ingest_splits_every_row_once(spark, odd, tmp_path, job, name, n_rules):
     assert again.count() == accepted
     sql = etl.FEED_INGEST_SQL if name == "feed_actions" else etl.MESSAGE_INGEST_SQL
     assert_matches(again, sql, odd)
+
+
+def test_report_modes(spark, sf001, tmp_path):
+    same = etl.dimension_report_etl(spark, sf001, output=str(tmp_path / "a"), received="day", keep_unknown=True)
+    assert same.where("dimension_value = 'unknown'").count() > 0
+    out = str(tmp_path / "b")
+    n = etl.dimension_report_etl(spark, sf001, output=out).count()
+    assert etl.dimension_report_etl(spark, sf001, output=out, append=True).count() == 2 * n

@@ -161,3 +161,23 @@ def test_scorecard_and_linearized_tests(spark, sf001):
     welch = {r.experiment_id: r for r in E.welch_t_test(spark, sf001).collect()}
     row = [r for r in lin if r.experiment_id == 22 and r.metric == "ctr"][0]
     assert row.t == pytest.approx(welch[22].t)
+
+
+def test_portable_bucket_hash_matches_duckdb(spark, sf001):
+    from tests.oracle import duck
+
+    got = {r.user_id: r.bucket for r in spark.read.parquet(f"{sf001}/feed_actions.parquet").select("user_id").distinct()
+           .select("user_id", E.hash_bucket("user_id", 50, portable=True).alias("bucket")).collect()}
+    con = duck(sf001)
+    want = dict(con.execute(
+        "SELECT DISTINCT user_id, CAST((('0x' || substr(md5(CAST(user_id AS VARCHAR)), 1, 8))::BIGINT) % 50 AS INTEGER) "
+        "FROM feed_actions").fetchall())
+    assert got == want
+    b = E.bucket_ctr(spark, sf001, portable_hash=True)
+    assert b.where("bucket < 0 or bucket >= 50").count() == 0
+
+
+def test_explicit_control_mapping(spark, sf001):
+    default = E.linearized_likes(spark, sf001)
+    explicit = E.linearized_likes(spark, sf001, controls={0: 0, 3: 0, 1: 1, 2: 1})
+    assert sorted(tuple(r) for r in default.collect()) == sorted(tuple(r) for r in explicit.collect())
