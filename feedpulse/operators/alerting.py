@@ -21,7 +21,8 @@ METRICS = ["active_users_feed", "likes", "views", "ctr", "active_users_messages"
 BUCKET_COLUMNS = ["ts", "date", "hm", *METRICS]
 
 
-def _time_window(df: DataFrame, start=None, end=None) -> DataFrame:
+def time_window(df: DataFrame, start=None, end=None) -> DataFrame:
+    """Rows with ``start <= time < end`` (either bound may be omitted)."""
     if start is not None:
         df = df.where(F.col("time") >= C.ts_lit(start))
     if end is not None:
@@ -31,7 +32,7 @@ def _time_window(df: DataFrame, start=None, end=None) -> DataFrame:
 
 def feed_buckets(feed: DataFrame, start=None, end=None) -> DataFrame:
     return (
-        _time_window(feed, start, end)
+        time_window(feed, start, end)
         .groupBy(C.bucket_start().alias("ts"))
         .agg(
             F.count_distinct("user_id").alias("active_users_feed"),
@@ -43,7 +44,7 @@ def feed_buckets(feed: DataFrame, start=None, end=None) -> DataFrame:
 
 def message_buckets(messages: DataFrame, start=None, end=None) -> DataFrame:
     return (
-        _time_window(messages, start, end)
+        time_window(messages, start, end)
         .groupBy(C.bucket_start().alias("ts"))
         .agg(
             F.count_distinct("user_id").alias("active_users_messages"),

@@ -65,8 +65,8 @@ def approx_arm_quantiles(spark: SparkSession, tables_dir: str, experiment_id: in
 
 def approx_bucket_active_users(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Approximate distinct feed users and message senders per 15-minute bucket."""
-    feed = A._time_window(tables.feed_actions(spark, tables_dir), start, end)
-    msgs = A._time_window(tables.message_actions(spark, tables_dir), start, end)
+    feed = A.time_window(tables.feed_actions(spark, tables_dir), start, end)
+    msgs = A.time_window(tables.message_actions(spark, tables_dir), start, end)
     f = feed.groupBy(C.bucket_start().alias("ts")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_K)).alias("active_users_feed_approx")
     )

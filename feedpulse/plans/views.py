@@ -68,7 +68,7 @@ WHERE CAST(timezone('UTC', time) AS DATE) BETWEEN DATE '2025-03-24' AND DATE '20
 def feed_closed_buckets(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Feed rows from the start of the UTC day before ``as_of`` up to the open 15-minute bucket."""
     start, end = A.alert_window(as_of)
-    return A._time_window(tables.feed_actions(spark, tables_dir), start, end)
+    return A.time_window(tables.feed_actions(spark, tables_dir), start, end)
 
 
 FEED_CLOSED_BUCKETS_SQL = SCAN_FEED_SQL + """

@@ -68,19 +68,3 @@ def parameter_rows(df: DataFrame) -> list:
             "it is configuration, not data"
         )
     return rows
-
-
-def experiment_row(spark: SparkSession, tables_dir: str, experiment_id: int):
-    """The one experiments row with this id, as a driver-side Row."""
-    from pyspark.sql import functions as F
-
-    rows = parameter_rows(
-        experiments(spark, tables_dir).where(F.col("experiment_id") == experiment_id)
-    )
-    if not rows:
-        raise ValueError(f"no experiment with id {experiment_id}")
-    return rows[0]
-
-
-def campaign_rows(spark: SparkSession, tables_dir: str) -> list:
-    return parameter_rows(campaigns(spark, tables_dir).orderBy("campaign_id"))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedpulse.sinks import storage
 from feedpulse.sources import ingest
 from feedpulse.streaming.sources import file_stream
 
@@ -49,12 +48,3 @@ def stored(spark: SparkSession, root: str, table_columns, status: str = "accepte
         .where(F.col("status") == status)
         .select(*table_columns, *(["reason"] if status == "rejected" else []), "event_date")
     )
-
-
-def run(spark: SparkSession, folder: str, table: str, output: str | None, source_key: str) -> DataFrame:
-    root = storage.job_dir(spark, f"stream_{table}_ingest", source_key, output)
-    q = start_ingest(spark, folder, table, root)
-    q.awaitTermination()
-    from feedpulse.sources import schemas
-
-    return stored(spark, root, schemas.BY_NAME[table].fieldNames())
