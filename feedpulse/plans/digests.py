@@ -114,7 +114,8 @@ def daily_digest(
             cols += [F.col(m).cast("long").alias(m), C.round2(C.pct_change(m, f"_{m}_prev")).alias(f"{m}_dtd_pct")]
         else:
             current = C.round2(m) if round_first else F.col(m)
-            cols += [C.round2(m).alias(m), C.round2(C.pct_change(current, f"_{m}_prev")).alias(f"{m}_dtd_pct")]
+            change = "ctr_dtd_pct" if m == "ctr_pct" else f"{m}_dtd_pct"
+            cols += [C.round2(m).alias(m), C.round2(C.pct_change(current, f"_{m}_prev")).alias(change)]
     top = M.top_post(feed, d).select(
         F.col("post_id").alias("top_post_id"), F.col("likes").alias("top_post_likes"), F.col("views").alias("top_post_views")
     )

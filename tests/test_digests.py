@@ -24,6 +24,7 @@ def test_daily_digest_agrees_with_its_parts(spark, sf001, tmp_path):
     row = digests.daily_digest(spark, sf001, output=out).collect()
     assert len(row) == 1
     r = row[0]
+    assert "ctr_dtd_pct" in r.asDict()
     life = {x.date: x for x in reports.user_lifecycle(spark, sf001).collect()}
     d = dt.date(2025, 3, 30)
     assert r.dau == life[d].dau and r.new_users == life[d].new_users and r.left_users == life[d].left_users
@@ -83,4 +84,4 @@ def test_digest_rounding_switch(spark, sf001, tmp_path):
     a = digests.daily_digest(spark, sf001, output=str(tmp_path / "a")).first()
     b = digests.daily_digest(spark, sf001, output=str(tmp_path / "b"), round_first=False).first()
     assert a.ctr_pct == b.ctr_pct and a.dau_dtd_pct == b.dau_dtd_pct
-    assert abs(a.ctr_pct_dtd_pct - b.ctr_pct_dtd_pct) <= 0.05
+    assert abs(a.ctr_dtd_pct - b.ctr_dtd_pct) <= 0.05
