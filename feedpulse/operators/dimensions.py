@@ -61,11 +61,14 @@ def daily_receivers(messages: DataFrame, first_day, last_day) -> DataFrame:
     )
 
 
-def received_history(messages: DataFrame, points: DataFrame, history_end) -> DataFrame:
-    """For each ``(event_date, user_id, lookup_day)`` of ``points``: messages
-    received and distinct senders over all rows up to the end of
-    ``lookup_day`` and before ``history_end``. Users who never received
-    anything get no row."""
+def received_events(messages: DataFrame, history_end) -> DataFrame:
+    """Per receiver and day before ``history_end``: messages received (``n``) and
+    senders writing to that receiver for the first time (``new_senders``).
+
+    A running sum of these over a receiver's days gives all-history received
+    counts as of any day; the table is small next to the log (one row per
+    receiver and active day), so a backfill builds it once for all its days.
+    """
     m = messages.where(C.time_before(history_end) & F.col("receiver_id").isNotNull()).select(
         F.col("receiver_id").alias("user_id"), F.col("user_id").alias("sender"), C.day().alias("day")
     )
@@ -75,22 +78,29 @@ def received_history(messages: DataFrame, points: DataFrame, history_end) -> Dat
         .groupBy("user_id", "day")
         .agg(F.count("*").alias("new_senders"))
     )
-    events = per_day.join(first_contact, ["user_id", "day"], "full").select(
+    return per_day.join(first_contact, ["user_id", "day"], "full").select(
         "user_id",
         "day",
-        F.lit(0).alias("_kind"),
         F.coalesce("n", F.lit(0)).alias("n"),
         F.coalesce("new_senders", F.lit(0)).alias("new_senders"),
     )
+
+
+def received_asof(events: DataFrame, points: DataFrame) -> DataFrame:
+    """For each ``(event_date, user_id, lookup_day)`` of ``points``: received
+    messages and distinct senders summed over the user's event days up to
+    ``lookup_day``. Users who never received anything get no row."""
+    evts = events.select(
+        "user_id", "day", F.lit(0).alias("_kind"), "n", "new_senders", F.lit(None).cast("date").alias("event_date")
+    )
     asks = points.select(
         "user_id", F.col("lookup_day").alias("day"), F.lit(1).alias("_kind"),
         F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("new_senders"),
         "event_date",
     )
-    events = events.withColumn("event_date", F.lit(None).cast("date"))
     upto = Window.partitionBy("user_id").orderBy("day", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        events.unionByName(asks)
+        evts.unionByName(asks)
         .select(
             "user_id",
             "event_date",
@@ -103,7 +113,17 @@ def received_history(messages: DataFrame, points: DataFrame, history_end) -> Dat
     )
 
 
-def user_daily_messages(messages: DataFrame, first_day, last_day, history_end=None) -> DataFrame:
+def received_history(messages: DataFrame, points: DataFrame, history_end) -> DataFrame:
+    """For each ``(event_date, user_id, lookup_day)`` of ``points``: messages
+    received and distinct senders over all rows up to the end of
+    ``lookup_day`` and before ``history_end``. Users who never received
+    anything get no row."""
+    return received_asof(received_events(messages, history_end), points)
+
+
+def user_daily_messages(
+    messages: DataFrame, first_day, last_day, history_end=None, events: DataFrame | None = None
+) -> DataFrame:
     """Senders of each day who ever received a message, with sent counts for
     the day and received counts over all history up to the end of that day.
 
@@ -124,7 +144,9 @@ def user_daily_messages(messages: DataFrame, first_day, last_day, history_end=No
         .otherwise(F.col("event_date"))
         .alias("lookup_day"),
     )
-    received = received_history(messages, points, hi)
+    if events is None:
+        events = received_events(messages, hi)
+    received = received_asof(events, points)
     return senders.join(received, ["event_date", "user_id"])
 
 
@@ -148,6 +170,7 @@ def report(
     received: str = "history",
     keep_unknown: bool = False,
     history_end=None,
+    events: DataFrame | None = None,
 ) -> DataFrame:
     """Long-form report rows for every day in ``[first_day, last_day]``.
 
@@ -155,11 +178,12 @@ def report(
     counts received messages over all history; ``'day'`` counts both sides on
     the day and includes pure receivers. Messenger users without feed rows
     are dropped unless ``keep_unknown``, which keeps them (and NULL
-    attributes) under the value ``unknown``.
+    attributes) under the value ``unknown``. ``events`` may carry a prebuilt
+    :func:`received_events` table covering every day of the range.
     """
     fu = user_daily_feed(feed, first_day, last_day)
     if received == "history":
-        mu = user_daily_messages(messages, first_day, last_day, history_end)
+        mu = user_daily_messages(messages, first_day, last_day, history_end, events)
     elif received == "day":
         mu = user_daily_messages_same_day(messages, first_day, last_day)
     else:

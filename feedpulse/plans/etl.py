@@ -256,7 +256,9 @@ def dimension_report_backfill(
     progress marker per day records it. A restart of the same range skips the
     days already marked, so it redoes only unfinished days; a second run of a
     finished range changes nothing. Each day's rows equal the daily job run
-    with ``as_of`` at the following midnight.
+    with ``as_of`` at the following midnight. The all-history received counts
+    of every day come from one received ledger built for the whole range, so
+    the message history is read once, not once per chunk.
     """
     lo, hi = C.as_date(first_day), C.as_date(last_day)
     path = _report_table(spark, tables_dir, output)
@@ -264,6 +266,7 @@ def dimension_report_backfill(
     done = set(partitions.list_names(spark, progress))
     feed = tables.feed_actions(spark, tables_dir)
     msgs = tables.message_actions(spark, tables_dir)
+    events = None
     day = lo
     while day <= hi:
         chunk_end = min(hi, day + dt.timedelta(days=days_per_job - 1))
@@ -273,8 +276,13 @@ def dimension_report_backfill(
             if (day + dt.timedelta(days=i)).isoformat() not in done
         ]
         if todo:
+            if events is None:
+                # One pass over the message history serves every chunk: the
+                # received ledger up to the end of the range, stored once.
+                end = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())
+                events = storage.materialize(D.received_events(msgs, end))
             first, last = min(todo), max(todo)
-            rows = D.report(feed, msgs, first, last).where(
+            rows = D.report(feed, msgs, first, last, events=events).where(
                 F.col("event_date").isin([C.date_lit(d) for d in todo])
             )
             partitions.write_days(rows.select(*REPORT_SCHEMA.fieldNames()), path)
