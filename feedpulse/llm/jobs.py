@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import language, line_dedup, packing, quality, toxicity
-from feedpulse.sinks.storage import materialize
+from feedpulse.llm import archive, language, line_dedup, neighbours, packing, quality, toxicity
+from feedpulse.sinks.storage import job_dir, materialize, run_dir
 from feedpulse.sources.tables import load
 
 
@@ -94,3 +94,32 @@ def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = line_dedup.drop_repeated_lines(load(spark, tables_dir, "documents").select("doc_id", "text"))
     kept = F.sha2(F.coalesce("lines.text", F.lit("")).cast("binary"), 256)
     return found.select("doc_id", "lines.n_lines", "lines.n_dropped", kept.alias("kept_sha256"))
+
+
+def page_archive(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives and read them back, one row per page.
+
+    ``page_id, payload_bytes, payload_digest, record_type, refers_to``. Archives
+    go to a new folder under ``output`` or the shared tables folder. Length and
+    digest of a response come from the payload read back, those of a revisit
+    from its headers.
+    """
+    path = run_dir(job_dir(spark, "page_archive", tables_dir, output))
+    archive.write(archive.to_records(load(spark, tables_dir, "pages")), path)
+    records = archive.read(spark, path).where(F.col("record_type").isin("response", "revisit"))
+
+    def page(column: str):
+        return F.substring_index(column, ":", -1).cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"),
+        F.coalesce(F.length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str, relax: float = 1.0) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one: ``query_id, rank, vec_id, score``."""
+    return neighbours.nearest(load(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, relax=relax)
