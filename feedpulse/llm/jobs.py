@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import archive, language, line_dedup, neighbours, packing, quality, toxicity
+from feedpulse.llm import archive, decontaminate, language, line_dedup, neighbours, packing, quality, toxicity, url_filter
 from feedpulse.sinks.storage import job_dir, materialize, run_dir
 from feedpulse.sources.tables import load
 
@@ -123,3 +123,22 @@ def page_archive(spark: SparkSession, tables_dir: str, output: str | None = None
 def nearest_vectors(spark: SparkSession, tables_dir: str, relax: float = 1.0) -> DataFrame:
     """The 20 nearest vectors of every twentieth one: ``query_id, rank, vec_id, score``."""
     return neighbours.nearest(load(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, relax=relax)
+
+
+URL_RULES = {
+    "com/": url_filter.ALLOW,
+    "example.com/en/": url_filter.BLOCK,
+    "www.example.com/en/": url_filter.ALLOW,
+    "net/es/": url_filter.BLOCK,
+    "net/fr/": url_filter.BLOCK,
+}
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked: ``page_id, host, path, rule, verdict``."""
+    return url_filter.judge(load(spark, tables_dir, "pages"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents contain: ``doc_id, item_id, position, matched, words``."""
+    return decontaminate.find_leaks(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
