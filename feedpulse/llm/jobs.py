@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import archive, decontaminate, language, line_dedup, neighbours, packing, quality, toxicity, url_filter
+from feedpulse.llm import archive, decontaminate, jaccard_join, language, line_dedup, neighbours, packing, quality, toxicity, url_filter
 from feedpulse.sinks.storage import job_dir, materialize, run_dir
 from feedpulse.sources.tables import load
 
@@ -142,3 +142,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents contain: ``doc_id, item_id, position, matched, words``."""
     return decontaminate.find_leaks(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents linked by a Jaccard similarity of 0.8 or more: ``doc_id, n_shingles, component_id``."""
+    return jaccard_join.link_near_duplicates(load(spark, tables_dir, "documents"))

@@ -84,26 +84,12 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def shingles(hashes: np.ndarray, first: np.ndarray, n: int = 5) -> list[np.ndarray]:
-    """Per row the sorted distinct hashes of its runs of ``n`` words.
-
-    A row with fewer words has its whole sequence as one shingle, and none if
-    it has no word.
-    """
-    factors = _CODES[1][:n] | np.uint64(1)
+def shingle_hashes(hashes: np.ndarray, n: int = 5) -> np.ndarray:
+    """A hash of each run of ``n`` words, given the words' hashes."""
     windows = np.zeros(max(0, len(hashes) - n + 1), np.uint64)
     for k in range(n):
-        windows += hashes[k : k + len(windows)] * factors[k]
-    windows = mix(windows)
-    out = []
-    for a, b in zip(first[:-1], first[1:], strict=True):
-        if b - a >= n:
-            out.append(np.unique(windows[a : b - n + 1]))
-        elif b > a:
-            out.append(mix(np.sum(hashes[a:b] * factors[: b - a], keepdims=True) + np.uint64(b - a)))
-        else:
-            out.append(np.zeros(0, np.uint64))
-    return out
+        windows += hashes[k : k + len(windows)] * (_CODES[1][k] | np.uint64(1))
+    return mix(windows)
 
 
 def subword_profiles(
