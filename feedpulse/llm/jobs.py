@@ -75,15 +75,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     environment variable ``TOKENIZER_DIR``. ``ids_crc32`` is the checksum of the
     piece's ids as little-endian unsigned 32-bit integers.
     """
-    return _with_checksums(packing.pack(load(spark, tables_dir, "documents"), _ranks(tokenizer_dir)))
+    return with_checksums(packing.pack(load(spark, tables_dir, "documents"), byte_bpe_ranks(tokenizer_dir)))
 
 
-def _ranks(tokenizer_dir: str | None) -> bytes:
+def byte_bpe_ranks(tokenizer_dir: str | None = None) -> bytes:
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
         return f.read()
 
 
-def _with_checksums(pieces: DataFrame) -> DataFrame:
+def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
