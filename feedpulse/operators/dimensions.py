@@ -192,6 +192,9 @@ def report(
     joined = fu.join(mu, ["event_date", "user_id"], how).select(
         "event_date", *DIMENSIONS, *[F.coalesce(m, F.lit(0)).alias(m) for m in MEASURES]
     )
+    if keep_unknown:
+        # Before grouping, so that a stored "unknown" and a missing value are one group.
+        joined = joined.withColumns({d: F.coalesce(F.col(d).cast("string"), F.lit("unknown")) for d in DIMENSIONS})
     sets = [["event_date", d] for d in DIMENSIONS]
     agg = joined.groupingSets(sets, "event_date", *DIMENSIONS).agg(
         *[F.sum(m).cast("long").alias(m) for m in MEASURES],
@@ -203,8 +206,6 @@ def report(
         .when(F.col("_g_age") == 0, F.col("age").cast("string"))
         .otherwise(F.col("gender").cast("string"))
     )
-    if keep_unknown:
-        value = F.coalesce(value, F.lit("unknown"))
     out = agg.select("event_date", dimension.alias("dimension"), value.alias("dimension_value"), *MEASURES)
     if not keep_unknown:
         out = out.where(F.col("dimension_value").isNotNull())

@@ -114,7 +114,7 @@ def linearize(units: DataFrame, by: Sequence[str] = ("experiment_id",)) -> DataF
         .groupBy(*by)
         .agg(C.ratio(F.sum("likes"), F.sum("views")).alias("control_ctr"))
     )
-    return units.join(control, list(by), "left").withColumn(
+    return units.join(F.broadcast(control), list(by), "left").withColumn(
         "linearized_likes", F.col("likes") - F.col("control_ctr") * F.col("views")
     )
 
@@ -122,7 +122,7 @@ def linearize(units: DataFrame, by: Sequence[str] = ("experiment_id",)) -> DataF
 def smooth_ctr(units: DataFrame, alpha: float = 5.0, by: Sequence[str] = ("experiment_id", "role")) -> DataFrame:
     """Add ``smoothed_ctr = (likes + alpha * arm_ctr) / (views + alpha)``."""
     arm = units.groupBy(*by).agg(C.ratio(F.sum("likes"), F.sum("views")).alias("arm_ctr"))
-    return units.join(arm, list(by), "left").withColumn(
+    return units.join(F.broadcast(arm), list(by), "left").withColumn(
         "smoothed_ctr",
         (F.col("likes") + F.lit(alpha) * F.col("arm_ctr")) / (F.col("views") + F.lit(alpha)),
     )
@@ -139,7 +139,7 @@ def histogram(units: DataFrame, value: str, bins: int, by: Sequence[str], arm_ro
     vals = units.where(F.col(value).isNotNull())
     edges = vals.groupBy(*by).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    x = vals.join(edges, by)
+    x = vals.join(F.broadcast(edges), by)  # one row per experiment
     guess = F.floor((F.col(value) - F.col("lo")) / width).cast("int") + 1
 
     def low_edge(i):

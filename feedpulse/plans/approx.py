@@ -8,6 +8,8 @@ unioned into the day's total without a second pass over the events.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,10 @@ def approx_daily_active_users(
 ) -> DataFrame:
     """Approximate distinct users per day and os (and 'all'), with exact views and likes."""
     feed = tables.feed_actions(spark, tables_dir)
-    if first_day is not None and last_day is not None:
-        feed = feed.where(C.time_between_days(first_day, last_day))
+    if first_day is not None:
+        feed = feed.where(F.col("time") >= C.ts_lit(C.as_date(first_day)))
+    if last_day is not None:
+        feed = feed.where(F.col("time") < C.ts_lit(C.as_date(last_day) + dt.timedelta(days=1)))
     per_os = feed.groupBy(C.day().alias("date"), "os").agg(
         F.hll_sketch_agg("user_id", HLL_LG_K).alias("_sk"),
         C.views().alias("views"),

@@ -19,8 +19,6 @@ from feedpulse.sinks import outbox, storage
 from feedpulse.sources import tables
 
 DEFAULT_AS_OF = "2025-03-31 00:00:00"
-DATA_FIRST_DAY = "2025-02-03"
-DATA_LAST_DAY = "2025-03-30"
 
 
 def _outbox_path(spark, tables_dir, output):
@@ -28,11 +26,11 @@ def _outbox_path(spark, tables_dir, output):
 
 
 def daily_metric_changes(
-    spark: SparkSession, tables_dir: str, first_day=DATA_FIRST_DAY, last_day=DATA_LAST_DAY
+    spark: SparkSession, tables_dir: str, first_day=None, last_day=None
 ) -> DataFrame:
     """Day-over-day change of the seven digest metrics for every day, in long form."""
-    lo, hi = C.as_date(first_day), C.as_date(last_day)
     feed = tables.feed_actions(spark, tables_dir)
+    lo, hi = map(C.as_date, tables.day_span(feed, first_day, last_day))
     msgs = tables.message_actions(spark, tables_dir)
     values = M.digest_values(M.digest_days(feed, msgs, lo - dt.timedelta(days=1), hi))
     long = values.unpivot("date", M.DIGEST_METRICS, "metric", "value")

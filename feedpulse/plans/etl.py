@@ -38,9 +38,11 @@ def _ingest(spark, tables_dir, name, schema, rules, output):
     raw = spark.read.schema(schema).parquet(tables.table_path(tables_dir, name))
     tables.use_utc(spark)
     root = storage.job_dir(spark, f"{name}_ingest", tables_dir, output)
-    accepted, _ = ingest.load(raw, rules, root)
-    full = T.StructType([*schema.fields, T.StructField("reason", T.StringType()), T.StructField("event_date", T.DateType())])
-    return spark.read.schema(full).parquet(accepted).select(*schema.fieldNames(), "event_date")
+    ingest.load(raw, rules, root)
+    extra = [T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())]
+    full = T.StructType([*schema.fields, *extra, T.StructField("event_date", T.DateType())])
+    accepted = spark.read.schema(full).parquet(root).where(F.col("status") == "accepted")
+    return accepted.select(*schema.fieldNames(), "event_date")
 
 
 def feed_ingest(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -253,9 +255,9 @@ def dimension_report_backfill(
 
     Days are processed in chunks of ``days_per_job``; each chunk is one
     distributed job whose commit replaces exactly its days' partitions, and a
-    progress marker per day records it. A restart of the same range skips the
-    days already marked, so it redoes only unfinished days; a second run of a
-    finished range changes nothing. Each day's rows equal the daily job run
+    progress marker per day records it. A restart after a stop skips the days
+    already marked, so it redoes only unfinished ones; once the range is
+    finished, the next call rebuilds all of it. Each day's rows equal the daily job run
     with ``as_of`` at the following midnight. The all-history received counts
     of every day come from one received ledger built for the whole range, so
     the message history is read once, not once per chunk.
@@ -263,7 +265,9 @@ def dimension_report_backfill(
     lo, hi = C.as_date(first_day), C.as_date(last_day)
     path = _report_table(spark, tables_dir, output)
     progress = os.path.join(path, "_progress", f"{lo.isoformat()}_{hi.isoformat()}")
-    done = set(partitions.list_names(spark, progress))
+    finished = sum(n.startswith("finished-") for n in partitions.list_names(spark, progress))
+    markers = os.path.join(progress, f"run-{finished}")
+    done = set(partitions.list_names(spark, markers))
     feed = tables.feed_actions(spark, tables_dir)
     msgs = tables.message_actions(spark, tables_dir)
     events = None
@@ -287,6 +291,7 @@ def dimension_report_backfill(
             )
             partitions.write_days(rows.select(*REPORT_SCHEMA.fieldNames()), path)
             for d in todo:
-                partitions.touch(spark, os.path.join(progress, d.isoformat()))
+                partitions.touch(spark, os.path.join(markers, d.isoformat()))
         day = chunk_end + dt.timedelta(days=1)
+    partitions.touch(spark, os.path.join(progress, f"finished-{finished}"))
     return _read_report(spark, path, lo, hi)

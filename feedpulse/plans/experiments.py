@@ -33,11 +33,9 @@ def select_experiments(spark: SparkSession, tables_dir: str, ids: Sequence[int]
         exps = exps.where(F.col("experiment_id").isin([int(i) for i in ids]))
     if kind is not None:
         exps = exps.where(F.col("kind") == kind)
-    rows = tables.parameter_rows(exps)
-    if not rows:
+    first, last = exps.agg(F.min("start_date"), F.max("end_date")).first()
+    if first is None:
         raise ValueError("no experiment matches the selection")
-    first = min(r.start_date for r in rows)
-    last = max(r.end_date for r in rows)
     return exps, first, last
 
 
@@ -333,7 +331,6 @@ def linearized_likes(
         )
     else:
         exps = tables.experiments(spark, tables_dir).where(F.col("kind") == "ab")
-        tables.parameter_rows(exps)
         mapping = (
             exps.select(F.col("treatment_group").alias("exp_group"), "control_group")
             .unionByName(exps.select(F.col("control_group").alias("exp_group"), "control_group"))
@@ -349,7 +346,7 @@ def linearized_likes(
         .groupBy(F.col("exp_group").alias("control_group"))
         .agg(C.ratio(F.sum("likes"), F.sum("views")).alias("control_ctr"))
     )
-    return mapped.join(control, "control_group", "left").select(
+    return mapped.join(F.broadcast(control), "control_group", "left").select(
         F.col("exp_group").cast("int"),
         "user_id",
         "likes",

@@ -44,10 +44,11 @@ FROM (
 
 
 def post_daily_stats(
-    spark: SparkSession, tables_dir: str, first_day=DATA_FIRST_DAY, last_day=DATA_LAST_DAY
+    spark: SparkSession, tables_dir: str, first_day=None, last_day=None
 ) -> DataFrame:
     """Views, likes, distinct users and CTR per post and day."""
-    return metrics.post_daily_stats(tables.feed_actions(spark, tables_dir), first_day, last_day)
+    feed = tables.feed_actions(spark, tables_dir)
+    return metrics.post_daily_stats(feed, *tables.day_span(feed, first_day, last_day))
 
 
 POST_DAILY_STATS_SQL = """
@@ -68,12 +69,13 @@ FROM (
 def top_posts_per_day(
     spark: SparkSession,
     tables_dir: str,
-    first_day=DATA_FIRST_DAY,
-    last_day=DATA_LAST_DAY,
+    first_day=None,
+    last_day=None,
     k: int = 10,
 ) -> DataFrame:
     """The k most viewed posts of every day, for trending-content reports."""
-    return metrics.top_posts_per_day(tables.feed_actions(spark, tables_dir), first_day, last_day, k)
+    feed = tables.feed_actions(spark, tables_dir)
+    return metrics.top_posts_per_day(feed, *tables.day_span(feed, first_day, last_day), k)
 
 
 TOP_POSTS_PER_DAY_SQL = """
@@ -196,10 +198,11 @@ FROM f LEFT JOIN m USING (date)
 
 
 def weekly_users(
-    spark: SparkSession, tables_dir: str, first_day=DATA_FIRST_DAY, last_day=DATA_LAST_DAY, baseline_days: int = 8
+    spark: SparkSession, tables_dir: str, first_day=None, last_day=None, baseline_days: int = 8
 ) -> DataFrame:
     """Rolling seven-day user volume, its weekly change, and distinct weekly users."""
-    return metrics.weekly_users(tables.feed_actions(spark, tables_dir), first_day, last_day, baseline_days)
+    feed = tables.feed_actions(spark, tables_dir)
+    return metrics.weekly_users(feed, *tables.day_span(feed, first_day, last_day), baseline_days)
 
 
 WEEKLY_USERS_SQL = """
@@ -227,10 +230,11 @@ WHERE r.date BETWEEN DATE '2025-02-03' AND DATE '2025-03-30'
 
 
 def dau_mau_stickiness(
-    spark: SparkSession, tables_dir: str, first_day=DATA_FIRST_DAY, last_day=DATA_LAST_DAY, window_days: int = 28
+    spark: SparkSession, tables_dir: str, first_day=None, last_day=None, window_days: int = 28
 ) -> DataFrame:
     """Daily users against distinct users of the trailing 28 days, per day."""
-    return metrics.stickiness(tables.feed_actions(spark, tables_dir), first_day, last_day, window_days)
+    feed = tables.feed_actions(spark, tables_dir)
+    return metrics.stickiness(feed, *tables.day_span(feed, first_day, last_day), window_days)
 
 
 DAU_MAU_STICKINESS_SQL = """

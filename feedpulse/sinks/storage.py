@@ -40,15 +40,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession, explicit: str | None = None) -> str:
-    """Root folder for tables written by jobs: ``explicit`` or the shared folder."""
+    """Root folder for tables written by jobs: ``explicit`` or one in the shared folder.
+
+    Spark gives every application its own folder inside the configured one.
+    Tables lie beside these, so the next application finds them again.
+    """
     if explicit:
         return explicit
-    return os.path.join(checkpoint_root(spark), "feedpulse-tables")
+    return os.path.join(os.path.dirname(checkpoint_root(spark).rstrip("/")), "feedpulse-tables")
 
 
 def source_key(path: str) -> str:
     """A short stable name for an input folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    place = path.rstrip("/") if ":/" in path else os.path.abspath(path)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
 def job_dir(spark: SparkSession, job: str, source: str, explicit: str | None = None) -> str:

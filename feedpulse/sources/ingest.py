@@ -47,14 +47,12 @@ def validate(raw: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
     return raw.withColumn("event_date", C.day()).withColumn("reason", reason(rules))
 
 
-def load(raw: DataFrame, rules, root: str) -> tuple[str, str]:
-    """Split rows into accepted and rejected and store both by event day, in
-    one pass over the raw files.
+def load(raw: DataFrame, rules, root: str) -> None:
+    """Mark rows as accepted or rejected and store them by event day, in one
+    pass over the raw files.
 
-    The rows land in one dataset partitioned by ``status`` and
-    ``event_date``; ``<root>/status=accepted`` is the accepted table and
-    ``<root>/status=rejected`` the quarantine, each a table partitioned by
-    day. Returns their two paths.
+    A day's accepted rows and its quarantine share a partition, told apart by
+    ``status``, so loading a day again replaces both, even if one is now empty.
     """
     checked = validate(raw, rules)
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
@@ -62,7 +60,6 @@ def load(raw: DataFrame, rules, root: str) -> tuple[str, str]:
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("status", "event_date")
+        .partitionBy("event_date")
         .parquet(root)
     )
-    return f"{root}/status=accepted", f"{root}/status=rejected"

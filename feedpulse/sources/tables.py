@@ -8,9 +8,11 @@ inference, and pin the session time zone to UTC because every day and
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedpulse.sources import schemas
 
@@ -59,6 +61,16 @@ def alert_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "alert_rules")
 
 
+def day_span(feed: DataFrame, first_day=None, last_day=None) -> tuple:
+    """The days given, or where one is left out, the first or last day of the feed."""
+    if first_day is None or last_day is None:
+        first, last = feed.agg(F.to_date(F.min("time")), F.to_date(F.max("time"))).first()
+        if first is None:
+            first = last = dt.date(1970, 1, 1)
+        first_day, last_day = first_day or first, last_day or last
+    return first_day, last_day
+
+
 def parameter_rows(df: DataFrame) -> list:
     """Collect a small parameter table, refusing anything that is not small."""
     rows = df.limit(MAX_PARAMETER_ROWS + 1).collect()

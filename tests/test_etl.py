@@ -36,15 +36,15 @@ def test_daily_report_matches_sql_and_reruns_cleanly(spark, request, tmp_path, f
 def test_backfill_equals_daily_runs(spark, sf001, tmp_path):
     out = str(tmp_path / "a")
     back = etl.dimension_report_backfill(spark, sf001, "2025-03-03", "2025-03-06", output=out, days_per_job=3)
+    rows = sorted(tuple(r) for r in back.collect())
     again = etl.dimension_report_backfill(spark, sf001, "2025-03-03", "2025-03-06", output=out, days_per_job=3)
     key = ["event_date", "dimension", "dimension_value"]
-    rows = sorted(tuple(r) for r in back.collect())
     assert rows == sorted(tuple(r) for r in again.collect())
     daily = []
     for d in ["2025-03-04", "2025-03-05", "2025-03-06", "2025-03-07"]:
         daily += [tuple(r) for r in etl.dimension_report_etl(spark, sf001, as_of=f"{d} 00:00:00", output=str(tmp_path / "b")).collect()]
     assert rows == sorted(daily)
-    assert back.groupBy(*key).count().where("count > 1").count() == 0
+    assert again.groupBy(*key).count().where("count > 1").count() == 0
 
 
 def _hand_case(spark):
@@ -84,12 +84,9 @@ def test_ingest_splits_every_row_once(spark, odd, tmp_path, job, name, n_rules):
     out = str(tmp_path)
     accepted = job(spark, odd, output=out).count()
     raw = spark.read.parquet(f"{odd}/{name}.parquet")
-    rejected_dirs = glob.glob(f"{out}/{name}_ingest/*/status=rejected")
-    rejected = 0
-    if rejected_dirs:
-        stored = spark.read.parquet(*rejected_dirs)
-        assert stored.where("reason is null").count() == 0
-        rejected = stored.count()
+    stored = spark.read.parquet(*glob.glob(f"{out}/{name}_ingest/*")).where("status = 'rejected'")
+    assert stored.where("reason is null").count() == 0
+    rejected = stored.count()
     assert accepted + rejected == raw.count()
     again = job(spark, odd, output=out)
     assert again.count() == accepted
@@ -103,3 +100,39 @@ def test_report_modes(spark, sf001, tmp_path):
     out = str(tmp_path / "b")
     n = etl.dimension_report_etl(spark, sf001, output=out).count()
     assert etl.dimension_report_etl(spark, sf001, output=out, append=True).count() == 2 * n
+
+
+def _feed_rows(spark, path, rows):
+    columns = "user_id long, post_id long, action string, time string"
+    feed = spark.createDataFrame(rows, columns).withColumn("time", F.col("time").cast("timestamp"))
+    extra = {"age": "int", "gender": "int", "os": "string", "exp_group": "int", "country": "string", "city": "string", "source": "string"}
+    feed = feed.withColumns({c: F.lit(None).cast(kind) for c, kind in extra.items()})
+    feed.write.mode("overwrite").parquet(f"{path}/feed_actions.parquet")
+
+
+def test_corrected_rows_leave_the_quarantine(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    rows = [(1, 1, "view", "2025-02-03 10:00:00"), (2, 1, "share", "2025-02-03 11:00:00")]
+    _feed_rows(spark, source, rows)
+    assert etl.feed_ingest(spark, source, output=out).count() == 1
+    _feed_rows(spark, source, [rows[0], (2, 1, "like", "2025-02-03 11:00:00")])
+    assert etl.feed_ingest(spark, source, output=out).count() == 2
+    stored = spark.read.parquet(*glob.glob(f"{out}/feed_actions_ingest/*"))
+    assert stored.where("status = 'rejected'").count() == 0
+
+
+def test_a_finished_backfill_is_rebuilt(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    messages = spark.createDataFrame([], "user_id long, receiver_id long, time timestamp")
+    messages.write.parquet(f"{source}/message_actions.parquet")
+    rows = [(1, 1, "view", "2025-02-03 10:00:00")]
+    totals = []
+    for extra in ([], [(1, 2, "view", "2025-02-03 12:00:00")]):
+        _feed_rows(spark, source, rows + extra)
+        spark.read.parquet(f"{source}/feed_actions.parquet").fillna({"os": "iOS", "age": 30, "gender": 1}).write.mode(
+            "overwrite"
+        ).parquet(f"{source}/filled")
+        spark.read.parquet(f"{source}/filled").write.mode("overwrite").parquet(f"{source}/feed_actions.parquet")
+        report = etl.dimension_report_backfill(spark, source, "2025-02-03", "2025-02-03", output=out)
+        totals.append(report.where("dimension = 'os'").agg(F.sum("views")).first()[0])
+    assert totals == [1, 2]
