@@ -130,24 +130,26 @@ def link_near_duplicates(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sets, prefixes, bits = [], [], [], []
+            sizes, sets, same, prefixes, bits = [], [], [], [], []
             for s in shingle_sets(batch.column(1), classes.value):
                 sizes.append(len(s))
                 sets.append(xxhash.xxh3_128_digest(s.tobytes()))
                 bits.append(parity(s))
                 prefixes.append(s[: len(s) - -(-percent * len(s) // 100) + 1] if len(s) else s)
-            columns = [pa.array(sizes, pa.int64()), pa.array(sets, pa.binary())]
+                same.append(xxhash.xxh3_128_digest(prefixes[-1].tobytes()))
+            columns = [pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(same, pa.binary())]
             columns += [_lists([len(x) for x in found], found) for found in (prefixes, bits)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n", "set", "prefix", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n", "set", "same", "prefix", "bits"])
 
-    described = materialize(docs.mapInArrow(describe, "id long, n long, set binary, prefix array<long>, bits array<long>"))
+    described = materialize(docs.mapInArrow(describe, "id long, n long, set binary, same binary, prefix array<long>, bits array<long>"))
     # A node is a distinct set, a group all nodes with the same size and prefix; both are named by their smallest id.
-    nodes = described.where("n > 0").groupBy("n", "prefix", "set", "bits").agg(F.min("id").alias("node"))
+    nodes = described.where("n > 0").groupBy("n", "same", "set", "bits").agg(F.min("id").alias("node"))
     nodes = materialize(nodes)
-    groups = nodes.groupBy("n", "prefix").agg(F.min("node").alias("group"), F.count("*").alias("members"))
-    members = materialize(nodes.join(groups.where("members > 1"), ["n", "prefix"]).select("group", "node", "n"))
+    groups = nodes.groupBy("n", "same").agg(F.min("node").alias("group"), F.count("*").alias("members"))
+    members = materialize(nodes.join(groups.where("members > 1"), ["n", "same"]).select("group", "node", "n"))
 
-    postings = groups.select("group", "n", F.posexplode("prefix").alias("at", "shingle"))
+    leaders = described.join(groups.select(F.col("group").alias("id"), "same"), ["id", "same"], "left_semi")
+    postings = leaders.select(F.col("id").alias("group"), "n", F.posexplode("prefix").alias("at", "shingle"))
     ordered = Window.partitionBy("shingle").orderBy("at", "group")
     hub = F.first(F.struct("group", "n", "at")).over(ordered)
     lists = postings.withColumn("hub", hub).where("group != hub.group")
