@@ -1,7 +1,8 @@
 """Toxicity by a classifier chain over the words of a text.
 
-Each category has a logistic model over the presence of hashed words and word
-beginnings. Categories are predicted in order, and each model also sees the
+Each category has a logistic model over how densely hashed words and word
+beginnings stand in a text, so a word that a long text holds once by chance
+counts little. Categories are predicted in order, and each model also sees the
 probabilities of the categories before it. In training these come from models
 that had not seen the row (out-of-fold), so later models learn how far they can
 be trusted.
@@ -21,10 +22,12 @@ from feedpulse.llm import text as texts
 
 BUCKETS = 1 << 20
 STEM_BYTES = (4, 6, 8)
+# A word found once in so many words, or more often, counts in full.
+DENSE = 50
 
 
-def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all words without the punctuation at their end and of their beginnings, and each one's row."""
+def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Buckets of all words without the punctuation at their end and of their beginnings, each one's row, and words a row."""
     starts, ends, first = texts.words(data, offsets)
     for _ in range(2):
         last = data[np.maximum(ends - 1, 0)] if len(ends) else np.zeros(0, np.uint8)
@@ -33,18 +36,24 @@ def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     found = [texts.word_hashes(data, starts, ends)]
     for size in STEM_BYTES:
         found.append(texts.word_hashes(data, starts, np.minimum(ends, starts + size)) + np.uint64(size))
-    return np.concatenate(found).astype(np.int64) & (BUCKETS - 1), np.tile(rows, len(found))
+    return np.concatenate(found).astype(np.int64) & (BUCKETS - 1), np.tile(rows, len(found)), np.diff(first)
+
+
+def _density(count: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """From 0 for a word that is missing to 1 for a dense one."""
+    return np.sqrt(np.minimum(1, DENSE * count / np.maximum(words, 1)))
 
 
 @F.arrow_udf(T.BinaryType())
 def word_buckets(column: pa.Array) -> pa.Array:
-    """The distinct buckets of each text as packed 32-bit integers."""
+    """The distinct buckets of each text as 32-bit integers: 12 bits of density, then the bucket."""
     out = []
     for _, _, data, offsets in texts.blocks(column):
-        buckets, rows = _buckets(data, offsets)
-        packed = np.unique(rows * BUCKETS + buckets)
-        cuts = np.searchsorted(packed, np.arange(1, len(offsets) - 1) * BUCKETS)
-        out += [x.tobytes() for x in np.split((packed % BUCKETS).astype(np.int32), cuts)]
+        buckets, rows, words = _buckets(data, offsets)
+        found, count = np.unique(rows * BUCKETS + buckets, return_counts=True)
+        level = np.ceil(4095 * _density(count, words[found // BUCKETS])).astype(np.int64)
+        cuts = np.searchsorted(found, np.arange(1, len(offsets) - 1) * BUCKETS)
+        out += [x.tobytes() for x in np.split((level * BUCKETS + found % BUCKETS).astype(np.uint32), cuts)]
     return pa.array(out, pa.binary())
 
 
@@ -57,10 +66,10 @@ class ToxicityModel:
     weights: list[np.ndarray]
     thresholds: tuple[float, ...]
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(present), 0))
+    def probabilities(self, density: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(density), 0))
         for w in self.weights:
-            out = np.column_stack([out, _sigmoid(np.column_stack([present, out]) @ w[:-1] + w[-1])])
+            out = np.column_stack([out, _sigmoid(np.column_stack([density, out]) @ w[:-1] + w[-1])])
         return out
 
 
@@ -108,7 +117,7 @@ def fit(
     """Learn 0/1 ``categories`` in the order given; ``None`` if no row has them all.
 
     At most ``sample_rows`` rows are read, those first in the order of a hash of
-    ``key``; their texts are read whole. The ``features`` buckets whose presence
+    ``key``; their texts are read whole. The ``features`` buckets whose density
     differs most between a category's rows and the others become features.
     """
     known = F.lit(True)
@@ -124,22 +133,25 @@ def fit(
     if not len(rows):
         return None
     labels = np.column_stack([np.array(rows[c].to_pylist(), np.float64) for c in categories])
-    found = [np.frombuffer(b, np.int32) for b in rows["buckets"].to_pylist()]
+    found = [np.frombuffer(b, np.uint32) for b in rows["buckets"].to_pylist()]
     row = np.repeat(np.arange(len(found)), [len(b) for b in found])
-    bucket = np.concatenate(found)
-    total = np.bincount(bucket, minlength=BUCKETS)
+    packed = np.concatenate(found)
+    bucket, density = (packed % BUCKETS).astype(np.int32), (packed // BUCKETS).astype(np.float32) / 4095
+    texts_with = np.bincount(bucket, minlength=BUCKETS)
+    total, squares = (np.bincount(bucket, weights=density**k, minlength=BUCKETS) for k in (1, 2))
+    variance = squares / len(found) - (total / len(found)) ** 2
     strength = np.zeros(BUCKETS)
     for y in labels.T:
-        positive = np.bincount(bucket, weights=y[row], minlength=BUCKETS)
-        share, n1, n0 = total / len(found), max(1.0, y.sum()), max(1.0, (1 - y).sum())
-        noise = np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0)) + 1e-12
-        strength = np.maximum(strength, np.where(total > 2, np.abs(positive / n1 - (total - positive) / n0) / noise, 0))
+        positive = np.bincount(bucket, weights=y[row] * density, minlength=BUCKETS)
+        n1, n0 = max(1.0, y.sum()), max(1.0, (1 - y).sum())
+        noise = np.sqrt(np.maximum(variance, 0) * (1 / n1 + 1 / n0)) + 1e-9
+        strength = np.maximum(strength, np.where(texts_with > 2, np.abs(positive / n1 - (total - positive) / n0) / noise, 0))
     chosen = np.argsort(-strength, kind="stable")[:features]
     slots = np.zeros(BUCKETS, np.int16)
     slots[chosen] = np.arange(1, len(chosen) + 1)
     x = np.zeros((len(found), len(chosen)), np.float32)
     seen = slots[bucket] > 0
-    x[row[seen], slots[bucket[seen]] - 1] = 1
+    x[row[seen], slots[bucket[seen]] - 1] = density[seen]
     fold = np.arange(len(x)) % folds
     weights, thresholds, earlier = [], [], np.zeros((len(x), 0), np.float32)
     for y in labels.T:
@@ -166,11 +178,11 @@ def predict(docs: DataFrame, model: ToxicityModel, text: str = "text", output: s
     def judge(column: pa.Array) -> pa.Array:
         found = [np.zeros((0, len(model.categories)))]
         for _, _, data, offsets in texts.blocks(column):
-            buckets, rows = _buckets(data, offsets)
-            slot = model.slots[buckets]
-            present = np.zeros((len(offsets) - 1, int(model.slots.max())), np.float32)
-            present[rows[slot > 0], slot[slot > 0] - 1] = 1
-            found.append(model.probabilities(present))
+            buckets, rows, words = _buckets(data, offsets)
+            slot = model.slots[buckets].astype(np.int64)
+            width = int(model.slots.max()) + 1  # the first column takes what is no feature
+            count = np.bincount(rows * width + slot, minlength=len(words) * width).reshape(-1, width)[:, 1:]
+            found.append(model.probabilities(_density(count, words[:, None])))
         p = np.concatenate(found)
         values = [pa.array(x) for x in p.T] + [pa.array(x >= t) for x, t in zip(p.T, model.thresholds, strict=True)]
         return pa.StructArray.from_arrays(values, [*model.categories, *(f"is_{c}" for c in model.categories)])

@@ -60,6 +60,20 @@ def test_chain_finds_words_it_learned(spark):
     assert toxicity.fit(docs.limit(0), ["bad"]) is None
 
 
+def test_toxicity_of_held_out_documents_in_every_language(spark, larger):
+    labels = spark.read.parquet(f"{larger}/labels.parquet")
+    known = labels.groupBy("doc_id").agg((1 - F.max("quality")).alias("junk"), F.max("toxic").alias("toxic"))
+    docs = spark.read.parquet(f"{larger}/documents.parquet").join(known, "doc_id")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(docs.where(~held_out), ["junk", "toxic"])
+    found = toxicity.predict(docs.where(held_out), model, output="found").groupBy("lang").agg(
+        F.avg(F.when(F.col("toxic") == 1, F.col("found.is_toxic").cast("int"))).alias("caught"),
+        F.avg(F.when(F.col("toxic") == 0, F.col("found.is_toxic").cast("int"))).alias("false_alarms"),
+    )
+    rows = [r for r in found.collect() if r.lang]
+    assert len(rows) == 4 and all(r.caught > 0.85 and r.false_alarms < 0.02 for r in rows), rows
+
+
 def test_archive_round_trip(spark, tmp_path):
     page = "<p>" + "é" * 600 + "</p>\r\n\r\n"
     rows = [(1, "http://a/", page), (2, "http://b/\n x", page), (3, None, page), (4, "http://c/", "small"), (5, None, "small")]
