@@ -174,6 +174,16 @@ def alert_text() -> F.Column:
     )
 
 
+def alert_messages(alerts: DataFrame) -> DataFrame:
+    """Outbox messages of ``alerts``, one per metric and bucket."""
+    return alerts.select(
+        F.lit("anomaly_alert").alias("kind"),
+        F.col("metric").alias("subject"),
+        F.date_format("ts", "yyyy-MM-dd HH:mm").alias("period"),
+        F.col("alert_text").alias("text"),
+    )
+
+
 def alert_window(as_of) -> tuple[dt.datetime, dt.datetime]:
     """From the start of the UTC day before ``as_of`` to the start of its open bucket."""
     t = C.as_timestamp(as_of)

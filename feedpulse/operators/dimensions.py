@@ -145,7 +145,8 @@ def user_daily_messages(
         .alias("lookup_day"),
     )
     if events is None:
-        events = received_events(messages, hi)
+        asked = points.select(F.col("user_id").alias("receiver_id")).distinct()
+        events = received_events(messages.join(asked, "receiver_id", "left_semi"), hi)
     received = received_asof(events, points)
     return senders.join(received, ["event_date", "user_id"])
 

@@ -166,7 +166,7 @@ def histogram(units: DataFrame, value: str, bins: int, by: Sequence[str], arm_ro
         grid.join(counts, [*by, "exp_group", "bin"], "left")
         .select(
             *by,
-            F.col("exp_group").cast("int").alias("exp_group"),
+            "exp_group",
             F.col("bin").cast("int").alias("bin"),
             (F.col("lo") + (F.col("bin") - 1) * width).alias("bin_low"),
             (F.col("lo") + F.col("bin") * width).alias("bin_high"),

@@ -144,12 +144,7 @@ def anomaly_alerts(
         A.alert_text().alias("alert_text"),
     )
     outbox.post(
-        alerts.select(
-            F.lit("anomaly_alert").alias("kind"),
-            F.col("metric").alias("subject"),
-            F.date_format("ts", "yyyy-MM-dd HH:mm").alias("period"),
-            F.col("alert_text").alias("text"),
-        ),
+        A.alert_messages(alerts),
         os.path.join(storage.output_root(spark, output), "outbox", storage.source_key(tables_dir)),
     )
     return alerts

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions import core as C
@@ -162,7 +162,7 @@ def exp_ctr_histogram(spark: SparkSession, tables_dir: str, experiment_id: int =
     """Histogram of user CTR per arm on bins shared by both arms."""
     units, exps = units_for(spark, tables_dir, [experiment_id])
     hist = X.histogram(units, "ctr", bins, ["experiment_id"], X.arms(exps))
-    return hist.select("exp_group", "bin", "bin_low", "bin_high", "users")
+    return hist.select(F.col("exp_group").cast("int"), "bin", "bin_low", "bin_high", "users")
 
 
 EXP_CTR_HISTOGRAM_SQL = """
@@ -323,7 +323,8 @@ def linearized_likes(
 
     The control mapping comes from the 'ab' experiments (each treatment arm
     maps to its control and each control to itself) unless ``controls`` gives
-    it as ``{arm: control_arm}``. Arms without a mapping are dropped.
+    it as ``{arm: control_arm}``. Arms without a mapping are dropped. If the
+    experiments give an arm two controls, ``controls`` has to say which to use.
     """
     if controls is not None:
         mapping = spark.createDataFrame(
@@ -336,6 +337,9 @@ def linearized_likes(
             .unionByName(exps.select(F.col("control_group").alias("exp_group"), "control_group"))
             .distinct()
         )
+        unclear = mapping.groupBy("exp_group").count().where("count > 1").select("exp_group").first()
+        if unclear:
+            raise ValueError(f"arm {unclear.exp_group} has more than one control; pass controls={{arm: control}}")
     feed = tables.feed_actions(spark, tables_dir).where(C.time_between_days(first_day, last_day))
     units = feed.groupBy("exp_group", "user_id").agg(
         C.likes(False).alias("likes"), C.views(False).alias("views")
@@ -378,6 +382,50 @@ FROM u JOIN mapping m USING (exp_group) LEFT JOIN c USING (control_group)
 """
 
 
+def linearized_likes_histogram(spark: SparkSession, tables_dir: str, width: float = 1.0) -> DataFrame:
+    """Users of both arms of every 'ab' experiment by their linearized likes, in bins of ``width``.
+
+    Only bins that hold users are returned. A value within 1e-9 below an edge
+    belongs to the bin above it, so rounding errors don't move users. An
+    experiment whose control arm has no views has no rows.
+    """
+    units, _ = units_for(spark, tables_dir, kind="ab")
+    users = X.linearize(units).where(F.col("linearized_likes").isNotNull())
+    number = F.floor((F.col("linearized_likes") + 1e-9) / width)
+    counts = users.groupBy("experiment_id", "exp_group", number.alias("bin")).agg(F.count("*").alias("users"))
+    arm = Window.partitionBy("experiment_id", "exp_group")
+    return counts.select(
+        "experiment_id",
+        F.col("exp_group").cast("int"),
+        "bin",
+        (F.col("bin") * F.lit(float(width))).alias("bin_low"),
+        ((F.col("bin") + 1) * F.lit(float(width))).alias("bin_high"),
+        "users",
+        (F.col("users") * 100.0 / F.sum("users").over(arm)).alias("share_pct"),
+    )
+
+
+LINEARIZED_LIKES_HISTOGRAM_SQL = """
+WITH u AS (
+  SELECT e.experiment_id, f.exp_group, e.control_group, f.user_id,
+         count(*) FILTER (WHERE action = 'like') AS likes,
+         count(*) FILTER (WHERE action = 'view') AS views
+  FROM feed_actions f JOIN experiments e ON f.exp_group IN (e.control_group, e.treatment_group)
+   AND CAST(timezone('UTC', f.time) AS DATE) BETWEEN e.start_date AND e.end_date
+  WHERE e.kind = 'ab' GROUP BY ALL
+), c AS (
+  SELECT experiment_id, CAST(sum(likes) AS DOUBLE) / NULLIF(sum(views), 0) AS ctr
+  FROM u WHERE exp_group = control_group GROUP BY 1
+), b AS (
+  SELECT experiment_id, exp_group, CAST(floor(likes - ctr * views + 1e-9) AS BIGINT) AS bin, count(*) AS users
+  FROM u JOIN c USING (experiment_id) WHERE ctr IS NOT NULL GROUP BY ALL
+)
+SELECT experiment_id, exp_group, bin, CAST(bin AS DOUBLE) AS bin_low, CAST(bin + 1 AS DOUBLE) AS bin_high, users,
+       users * 100.0 / sum(users) OVER (PARTITION BY experiment_id, exp_group) AS share_pct
+FROM b
+"""
+
+
 def _welch_rows(units: DataFrame, exps: DataFrame, value: str, method: str, dropna: bool) -> DataFrame:
     src = units.where(F.col(value).isNotNull()) if dropna else units
     res = X.welch_t(X.two_sample_moments(src, value))

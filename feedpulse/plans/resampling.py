@@ -178,8 +178,6 @@ def difference_summary(boot: DataFrame) -> DataFrame:
         (F.greatest(F.min("ctr_a"), F.min("ctr_b")) <= F.least(F.max("ctr_a"), F.max("ctr_b"))).alias("overlap"),
         F.avg("ctr_a").alias("mean_a"),
         F.avg("ctr_b").alias("mean_b"),
-        F.avg((F.col("d") <= 0).cast("double")).alias("share_not_positive"),
-        F.avg((F.col("d") >= 0).cast("double")).alias("share_not_negative"),
     )
 
 
@@ -194,6 +192,28 @@ def bootstrap_difference(
     )
 
 
+def bootstrap_ctr_histogram(
+    spark: SparkSession, tables_dir: str, experiment_id: int = 21, replicates: int = 2000, bins: int = 20,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Histograms of the replicates' pooled CTR in each arm, on shared bins, and of the arms' difference.
+
+    Replicates in which an arm has no views are left out.
+    """
+    boot, _ = _bootstrap(spark, tables_dir, experiment_id, replicates, seed, ctr_only=False)
+    pairs = boot.groupBy("replicate").agg(*(F.max(F.when(F.col("role") == r, F.col("ctr"))).alias(f"ctr_{r}") for r in ("a", "b")))
+    pairs = storage.materialize(pairs.where("ctr_a is not null and ctr_b is not null"))
+    series = pairs.withColumn("difference", F.col("ctr_b") - F.col("ctr_a")).unpivot(
+        "replicate", ["ctr_a", "ctr_b", "difference"], "exp_group", "value"
+    )
+    series = series.withColumn("scale", F.col("exp_group") == "difference")
+    found = X.histogram(series, "value", bins, ["scale"], series.select("scale", "exp_group").distinct())
+    return found.select(
+        F.lit(int(experiment_id)).cast("long").alias("experiment_id"), F.col("exp_group").alias("series"),
+        "bin", "bin_low", "bin_high", F.col("users").alias("replicates"),
+    )
+
+
 REPORT_COLUMNS = ["experiment_id", "method", "n_a", "n_b", "value_a", "value_b", "statistic", "p_value"]
 
 
@@ -242,8 +262,7 @@ def ab_test_report(
     rows.append(
         sizes.join(boot.withColumn("experiment_id", F.lit(int(experiment_id)).cast("long")), by).select(
             *by, F.lit("bootstrap").alias("method"), "n_a", "n_b", F.col("mean_a").alias("value_a"),
-            F.col("mean_b").alias("value_b"), F.col("mean_diff").alias("statistic"),
-            F.least(F.lit(1.0), 2 * F.least("share_not_positive", "share_not_negative")).alias("p_value"),
+            F.col("mean_b").alias("value_b"), nulld.alias("statistic"), nulld.alias("p_value"),
         )
     )
     out = rows[0]
