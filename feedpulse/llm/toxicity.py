@@ -10,6 +10,7 @@ be trusted.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -96,6 +97,15 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.3, steps: int = 2
     return w
 
 
+def _entries(found: list[np.ndarray], size: int = 500) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, bucket and density of all that :func:`word_buckets` packed, ``size`` texts at a time to save memory."""
+    for first in range(0, len(found), size):
+        part = found[first : first + size]
+        packed = np.concatenate(part)
+        row = np.repeat(np.arange(first, first + len(part)), [len(b) for b in part])
+        yield row, (packed % BUCKETS).astype(np.int64), (packed // BUCKETS) / 4095
+
+
 def _best_threshold(p: np.ndarray, y: np.ndarray) -> float:
     """The probability from which calling a row positive gives the best F1, halfway to the next lower one."""
     order = np.argsort(-p, kind="stable")
@@ -117,41 +127,48 @@ def fit(
     """Learn 0/1 ``categories`` in the order given; ``None`` if no row has them all.
 
     At most ``sample_rows`` rows are read, those first in the order of a hash of
-    ``key``; their texts are read whole. The ``features`` buckets whose density
+    ``key``, one for each key; their texts are read whole. The ``features`` buckets whose density
     differs most between a category's rows and the others become features.
     """
     known = F.lit(True)
     for c in categories:
         known &= F.col(c).isin(0, 1)
+    usable = labelled.where(known & F.col(text).isNotNull())
+    order = [F.xxhash64(F.lit("toxicity sample"), key), F.col(key)]
+    # The sample is chosen by keys alone, so only its own texts are ever moved.
+    chosen = usable.select(key).distinct().orderBy(*order).limit(sample_rows)
     rows = (
-        labelled.where(known & F.col(text).isNotNull())
-        .orderBy(F.xxhash64(F.lit("toxicity sample"), key), key)
-        .limit(sample_rows)
-        .select(word_buckets(text).alias("buckets"), *categories)
+        usable.join(F.broadcast(chosen), key, "left_semi")
+        .select(key, word_buckets(text).alias("buckets"), *categories)
+        .dropDuplicates([key])
+        .orderBy(*order)
         .toArrow()
     )
     if not len(rows):
         return None
     labels = np.column_stack([np.array(rows[c].to_pylist(), np.float64) for c in categories])
     found = [np.frombuffer(b, np.uint32) for b in rows["buckets"].to_pylist()]
-    row = np.repeat(np.arange(len(found)), [len(b) for b in found])
-    packed = np.concatenate(found)
-    bucket, density = (packed % BUCKETS).astype(np.int32), (packed // BUCKETS).astype(np.float32) / 4095
-    texts_with = np.bincount(bucket, minlength=BUCKETS)
-    total, squares = (np.bincount(bucket, weights=density**k, minlength=BUCKETS) for k in (1, 2))
-    variance = squares / len(found) - (total / len(found)) ** 2
+    texts_with, total, squares = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS), np.zeros(BUCKETS)
+    positive = np.zeros((len(categories), BUCKETS))
+    for row, bucket, density in _entries(found):
+        texts_with += np.bincount(bucket, minlength=BUCKETS)
+        total += np.bincount(bucket, weights=density, minlength=BUCKETS)
+        squares += np.bincount(bucket, weights=density**2, minlength=BUCKETS)
+        for k, y in enumerate(labels.T):
+            positive[k] += np.bincount(bucket, weights=y[row] * density, minlength=BUCKETS)
+    variance = np.maximum(squares / len(found) - (total / len(found)) ** 2, 0)
     strength = np.zeros(BUCKETS)
-    for y in labels.T:
-        positive = np.bincount(bucket, weights=y[row] * density, minlength=BUCKETS)
+    for y, own in zip(labels.T, positive, strict=True):
         n1, n0 = max(1.0, y.sum()), max(1.0, (1 - y).sum())
-        noise = np.sqrt(np.maximum(variance, 0) * (1 / n1 + 1 / n0)) + 1e-9
-        strength = np.maximum(strength, np.where(texts_with > 2, np.abs(positive / n1 - (total - positive) / n0) / noise, 0))
+        noise = np.sqrt(variance * (1 / n1 + 1 / n0)) + 1e-9
+        strength = np.maximum(strength, np.where(texts_with > 2, np.abs(own / n1 - (total - own) / n0) / noise, 0))
     chosen = np.argsort(-strength, kind="stable")[:features]
     slots = np.zeros(BUCKETS, np.int16)
     slots[chosen] = np.arange(1, len(chosen) + 1)
     x = np.zeros((len(found), len(chosen)), np.float32)
-    seen = slots[bucket] > 0
-    x[row[seen], slots[bucket[seen]] - 1] = density[seen]
+    for row, bucket, density in _entries(found):
+        seen = slots[bucket] > 0
+        x[row[seen], slots[bucket[seen]] - 1] = density[seen]
     fold = np.arange(len(x)) % folds
     weights, thresholds, earlier = [], [], np.zeros((len(x), 0), np.float32)
     for y in labels.T:
