@@ -3,8 +3,9 @@
 A seed is a hash of five words picked by a fixed mask; the masks skip different
 positions, so a replaced word spoils only some of the seeds around it. Seeds of
 the benchmark and of the documents are joined, and each hit is checked by
-comparing the whole item, word by word, with the text it lies on. Everything
-runs as DataFrame operations.
+comparing the item, word by word, with the text it lies on. A part of an item
+counts as well, as a text may have lost or never held the rest. Everything runs
+as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -42,12 +43,16 @@ def find_leaks(
     item: str = "item_id",
     item_text: str = "text",
     similarity: float = 0.8,
+    stretch: int = 10,
     slice_words: int = 500_000,
 ) -> DataFrame:
     """Benchmark items found in the documents: ``key, item, position, matched, words``.
 
-    An item is found where at least ``similarity`` of its words stand in the
-    text in their places; the best place is returned for each pair. Items of
+    An item is found where at least ``similarity`` of its words, or of any
+    ``stretch`` (at most 31) consecutive ones among them, stand in the text in
+    their places. The best place is returned for each pair: ``position`` is that
+    of the item's first word, negative if the text begins later in the item, and
+    ``matched`` counts the words of the item that stand in their places. Items of
     fewer than five words are too short to tell and are never found, and neither
     are null or empty texts. The benchmark's seeds are broadcast, in as many
     slices as keep each below about ``slice_words`` words; every slice is one
@@ -67,18 +72,27 @@ def find_leaks(
         seeds = own.select("item", "item_words", "item_at", F.explode(_seeds(F.col("item_words"), F.col("item_at"))).alias("seed"))
         hits.append(probes.join(F.broadcast(seeds), "seed"))
     start = F.col("at") - F.col("item_at")
-    same = F.size(
-        F.filter(
-            F.sequence(F.lit(0), F.size("item_words") - 1),
-            lambda i: (start + i >= 0) & (F.get("words", F.greatest(start + i, F.lit(0))) == F.get("item_words", i)),
-        )
+    same = F.transform(
+        F.sequence(F.lit(0), F.size("item_words") - 1),
+        lambda i: F.when(
+            (start + i >= 0) & (F.get("words", F.greatest(start + i, F.lit(0))) == F.get("item_words", i)), 1
+        ).otherwise(0),
     )
+
+    def count(found: Column, same: Column) -> Column:
+        """Add a word; the bits of ``last`` tell which of the last ``stretch`` words are the same."""
+        last = F.shiftleft(found["last"], 1).bitwiseAND(F.lit((1 << stretch) - 1)).bitwiseOR(same)
+        most = F.greatest(found["most"], F.bit_count(last))
+        return F.struct((found["matched"] + same).alias("matched"), last.alias("last"), most.alias("most"))
+
+    nothing = F.struct(*(F.lit(0).alias(c) for c in ("matched", "last", "most")))
+    enough = (F.col("same.matched") >= similarity * F.col("size")) | (F.col("same.most") >= similarity * stretch)
     return (
         reduce(DataFrame.unionByName, hits)
-        .select("document", "item", start.alias("position"), same.alias("matched"), F.size("item_words").alias("size"))
+        .select("document", "item", start.alias("position"), F.aggregate(same, nothing, count).alias("same"), F.size("item_words").alias("size"))
         .groupBy("document", "item", "size")
-        .agg(F.max(F.struct("matched", (-F.col("position")).alias("place"))).alias("best"))
-        .where(F.col("best.matched") >= similarity * F.col("size"))
+        .agg(F.max(F.struct(enough.alias("enough"), "same.matched", (-F.col("position")).alias("place"))).alias("best"))
+        .where("best.enough")
         .select(
             F.col("document").alias(key),
             F.col("item").alias(item),

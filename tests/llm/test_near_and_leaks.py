@@ -74,6 +74,21 @@ def test_leaks_survive_replaced_words(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_items_that_lost_lines(spark):
+    lines = [" ".join(f"{name}{i}" for i in range(12)) for name in ("first", "second", "third")]
+    changed = lines[2].replace("third3", "other").replace("third9", "other")
+    rows = [
+        (1, f"before\n{lines[0]}\n{lines[2]}\nafter"),
+        (2, f"{changed}\nafter"),
+        (3, "before " + " ".join(lines[1].split()[2:10])),
+        (4, "before " + " ".join(lines[1].split()[2:9]) + " after"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "\n".join(lines))], "item_id long, text string")
+    got = {(r.doc_id, r.position, r.matched, r.words) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert got == {(1, -11, 12, 36), (2, -24, 10, 36), (3, -13, 8, 36)}
+
+
 def test_search_is_exact_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 8))
