@@ -18,8 +18,15 @@ from feedpulse.sources.tables import load
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those whose language can't be told."""
-    found = language.predict(docs, language.fit(docs), output="__language")
+    """Drop documents without a letter and those whose language can't be told.
+
+    If no document has a language label, there is nothing to tell languages by,
+    and all documents with a letter stay.
+    """
+    model = language.fit(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.predict(docs, model, output="__language")
     return found.where("__language.accepted").select(*docs.columns)
 
 
