@@ -17,6 +17,11 @@ from feedpulse.sinks.storage import job_dir, run_dir
 from feedpulse.sources.tables import load
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``__key``: ``doc_id``, or a number of its own, above all ids, for a document without one."""
+    return docs.withColumn("__key", F.coalesce("doc_id", F.monotonically_increasing_id() + F.lit(1 << 62)))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those whose language can't be told.
 
@@ -41,14 +46,16 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates."""
-    found = jaccard_join.link_near_duplicates(docs)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    keyed = _with_keys(docs)
+    copies = jaccard_join.link_near_duplicates(keyed, key="__key").where("__key != component_id")
+    return keyed.join(copies.select("__key"), "__key", "left_anti").select(*docs.columns)
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item or a part of one."""
-    leaks = decontaminate.find_leaks(docs, load(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = _with_keys(docs)
+    leaks = decontaminate.find_leaks(keyed, load(spark, sf_dir, "benchmark"), key="__key")
+    return keyed.join(leaks.select("__key").distinct(), "__key", "left_anti").select(*docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,3 +6,17 @@ def test_documents_without_language_labels_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.known_languages(spark, docs, "")
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 4}
+
+
+def test_documents_without_id_stay_unless_copied_or_leaked(spark, tmp_path):
+    text = {name: " ".join(f"{name}{i}" for i in range(20)) for name in ("known", "own", "twice", "item")}
+    rows = [(1, text["known"]), (None, text["known"]), (None, text["own"]), (None, text["twice"]), (None, text["twice"])]
+    docs = spark.createDataFrame([*rows, (None, text["item"]), (None, None)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, text["item"])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.one_of_each(spark, docs, str(tmp_path))
+    left = [(1, text["known"]), (None, text["own"]), (None, text["twice"]), (None, None)]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [*left, (None, text["item"])]))
+    kept = corpus_pipeline.unseen_benchmarks(spark, kept, str(tmp_path))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, left))
