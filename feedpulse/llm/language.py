@@ -77,7 +77,7 @@ def fit(
     label: str = "lang",
     key: str = "doc_id",
     sample_rows: int = 2400,
-    max_languages: int = 200,
+    least_rows: int = 12,
     buckets: int = 4096,
     dim: int = 16,
     epochs: int = 12,
@@ -86,28 +86,32 @@ def fit(
     """Learn the languages of ``labelled``; ``None`` if no row has a text and a label.
 
     Training reads a sample of about ``sample_rows`` rows, shared out evenly
-    over the ``max_languages`` most frequent languages and picked by a hash of
-    ``key``. A fifth of it is held back to calibrate the probabilities, and to
-    set the rejection threshold: at most one half, and low enough to keep 999
-    in 1000 of the rows that were predicted rightly.
+    over all languages and picked by a hash of ``key``; with many languages it
+    grows, so that each has about ``least_rows`` rows, or all that there are. A
+    fifth of it is held back to calibrate the probabilities, and to set the
+    rejection threshold: at most one half, and low enough to keep 999 in 1000 of
+    the rows that were predicted rightly.
     """
     labelled = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
-    counts = labelled.groupBy(label).count().orderBy(F.desc("count"), label).limit(max_languages).collect()
+    counts = labelled.groupBy(label).count().collect()
     if not counts:
         return None
     languages = tuple(sorted(r[label] for r in counts))
-    share = sample_rows / len(counts)
-    picked = F.lit(False)
+    share = max(sample_rows / len(counts), least_rows)
+    draws = [(r[label], int(1e6 * min(1.0, share / r["count"])) + 1) for r in counts]
+    draws = F.broadcast(labelled.sparkSession.createDataFrame(draws, "language string, draws long"))
     draw = F.pmod(F.xxhash64(F.lit("language sample"), key), F.lit(1_000_000))
-    for r in counts:
-        picked |= (F.col(label) == r[label]) & (draw < int(1e6 * min(1.0, share / r["count"])) + 1)
-    rows = labelled.where(picked).select(label, _profile_column(buckets)(text).alias("profile")).toArrow()
+    picked = labelled.select(F.col(label).alias("language"), F.col(text).alias("text"), draw.alias("draw"))
+    picked = picked.join(draws, "language").where("draw < draws")
+    rows = picked.select("language", _profile_column(buckets)("text").alias("profile")).toArrow()
     x = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.float16).reshape(-1, buckets).astype(np.float32)
     if not len(x):
         return None
-    y = np.searchsorted(languages, rows[label].to_pylist())
+    y = np.searchsorted(languages, rows["language"].to_pylist())
     order = np.random.default_rng(5).permutation(len(x))
-    held, kept = np.split(order, [len(x) // 5])
+    _, last = np.unique(y[order][::-1], return_index=True)  # one row of each language is never held back
+    back = np.setdiff1d(np.arange(len(x) // 5), len(x) - 1 - last)
+    held, kept = order[back], np.delete(order, back)
     scores, bias = _train(x[kept], y[kept], len(languages), dim, epochs, rate)
     temperature, threshold = 1.0, 0.0
     if len(held):

@@ -32,6 +32,19 @@ def test_language_of_odd_texts(spark, sf001):
     assert language.predict(odd, None).where("language.lang = 'und'").count() == 4
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Languages made up for the test: each has letters of its own, and the last five are the rarest.
+    def words(i):
+        return " ".join(chr(0x4E00 + 20 * i + k) * 3 for k in range(8))
+
+    rows = [(20 * i + k, words(i), f"language {i:03}") for i in range(220) for k in range(12 if i < 215 else 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs)
+    assert len(model.languages) == 220
+    found = language.predict(docs.where("lang >= 'language 215'"), model)
+    assert found.where("language.lang = lang").count() == 30
+
+
 def test_quality_of_held_out_documents(spark, larger):
     labels = spark.read.parquet(f"{larger}/labels.parquet")
     found = jobs.document_quality(spark, larger).join(labels, "doc_id").where("held_out")
