@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import archive, decontaminate, jaccard_join, language, line_dedup, neighbours, packing, quality, toxicity, url_filter
+from feedpulse.llm import alignment, archive, decontaminate, exact_dedup, infill, jaccard_join, language, line_dedup, neighbours, packing, quality, toxicity, url_filter
 from feedpulse.sinks.storage import job_dir, materialize, run_dir
 from feedpulse.sources.tables import load
 
@@ -75,11 +75,19 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     environment variable ``TOKENIZER_DIR``. ``ids_crc32`` is the checksum of the
     piece's ids as little-endian unsigned 32-bit integers.
     """
-    return with_checksums(packing.pack(load(spark, tables_dir, "documents"), byte_bpe_ranks(tokenizer_dir)))
+    return with_checksums(packing.pack(load(spark, tables_dir, "documents"), byte_bpe_ranks(tokenizer_dir), special=BYTE_BPE_SPECIAL))
+
+
+# Texts that the byte-level vocabulary holds as one token.
+BYTE_BPE_SPECIAL = (("<|endoftext|>", 50256),)
 
 
 def byte_bpe_ranks(tokenizer_dir: str | None = None) -> bytes:
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+    return _tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
+
+
+def _tokenizer_file(name: str, tokenizer_dir: str | None) -> bytes:
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
@@ -147,3 +155,42 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents linked by a Jaccard similarity of 0.8 or more: ``doc_id, n_shingles, component_id``."""
     return jaccard_join.link_near_duplicates(load(spark, tables_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document of each text stays: ``doc_id, keep_id, group_size, kept, text_sha256``."""
+    found = exact_dedup.find_copies(load(spark, tables_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut for fill-in-the-middle training, and proof that nothing was lost.
+
+    ``doc_id, n, form, prefix_chars, middle_chars, output_sha256, restored_sha256``:
+    the last is the digest of the text put together again from the output.
+    """
+    docs = infill.fill_in_middle(load(spark, tables_dir, "documents").select("doc_id", "text"))
+    restored = infill.restore(F.col("infill.text"), F.col("infill.form"))
+    return docs.select(
+        "doc_id",
+        F.col("infill.n_lines").alias("n"),
+        "infill.form",
+        "infill.prefix_chars",
+        "infill.middle_chars",
+        F.sha2(F.col("infill.text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer match in every document.
+
+    ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256``.
+    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken`` and ``piece_bpe_32k.model`` and
+    defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    vocabularies = byte_bpe_ranks(tokenizer_dir), _tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    aligned = alignment.align(load(spark, tables_dir, "documents"), *vocabularies)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    counted = alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"), *vocabularies)
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

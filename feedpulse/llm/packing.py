@@ -13,28 +13,15 @@ text is shuffled and no task holds more than one such bundle.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    pairs = map(bytes.split, ranks.splitlines())
-    return tiktoken.Encoding(
-        "byte-bpe",
-        pat_str=BYTE_BPE_PATTERN,
-        mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
-        special_tokens={},
-    )
+from feedpulse.llm import tokenizing
 
 
 @lru_cache(maxsize=4)
@@ -134,15 +121,18 @@ def pack(
     key: str = "doc_id",
     window: int = 1024,
     end_id: int = 0,
+    special: tuple[tuple[str, int], ...] = (),
     bundle_tokens: int = 8_000_000,
+    bundle_documents: int = 100_000,
 ) -> DataFrame:
     """Pack every text, tokenised and followed by ``end_id``, into sequences of ``window`` ids.
 
-    ``ranks`` is the content of a byte-level BPE rank file. Returns one row per
-    piece: ``key``, ``start`` and ``length`` within the document, ``ids`` (packed
+    ``ranks`` is the content of a byte-level BPE rank file; ``special`` lists texts
+    that are one token, with their ids. Returns one row per piece: ``key``, ``start`` and ``length`` within the document, ``ids`` (packed
     little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and
     ``offset`` there. Only the last sequence of a bundle can be shorter than the
     window. A null text counts as an empty one, whose only id is ``end_id``.
+    Repeated rows are packed as often as they occur.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     schema = pa.schema(
@@ -163,17 +153,17 @@ def pack(
             )
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(shared.value)
+        tokenizer = tokenizing.byte_pair(shared.value, special)
         end = np.array([end_id], np.uint32)
         first = TaskContext.get().partitionId() << 36  # sequences are numbered within their task
         keys, ids, tokens = [], [], 0
         for batch in batches:
             done = 0
             for i, value in enumerate(batch.column(1)):
-                found = encoding.encode_to_numpy(value.as_py() or "", disallowed_special=())
+                found = tokenizer.encode(value.as_py() or "")
                 ids.append(np.concatenate([found.astype(np.uint32), end]))
                 tokens += len(ids[-1])
-                if tokens >= bundle_tokens:
+                if tokens >= bundle_tokens or len(ids) >= bundle_documents:
                     keys.append(batch.column(0).slice(done, i + 1 - done))
                     yield from packed(keys, ids, first)
                     first += tokens  # more than the sequences used

@@ -62,11 +62,12 @@ def test_a_full_filter_changes_nothing(spark, odd):
 def test_packing_is_complete_gapless_and_tight(spark, sf001):
     folder = os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").limit(300)
-    docs = docs.unionByName(spark.createDataFrame([(-1, None), (-2, ""), (-3, "<|endoftext|> a  b\n\n c")], docs.schema))
+    blanks = ["a" + " " * 1_000_000 + "b", " \n" * 600_000, "\n" * 1_000_000 + "<|endoftext|>\n"]
+    odd = [None, "", "<|endoftext|> a  b\n\n c  <|endoftext|>", *blanks]
+    docs = docs.unionByName(spark.createDataFrame([(-i - 1, t) for i, t in enumerate(odd)], docs.schema))
     docs = spark.createDataFrame(docs.collect(), docs.schema).coalesce(1)
-    pieces = packing.pack(docs, jobs.byte_bpe_ranks(folder)).collect()
+    pieces = packing.pack(docs, jobs.byte_bpe_ranks(folder), special=jobs.BYTE_BPE_SPECIAL).collect()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     own, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
         own[p.doc_id].append(p)
@@ -85,6 +86,16 @@ def test_packing_is_complete_gapless_and_tight(spark, sf001):
     assert max(lengths) <= 1024 and sum(n < 1024 for n in lengths) <= 1
 
 
+def test_packing_of_repeated_rows_and_small_bundles(spark):
+    ranks = jobs.byte_bpe_ranks()
+    docs = spark.createDataFrame([(1, "one two"), (1, "one two"), (2, "x")], "doc_id long, text string").coalesce(1)
+    assert packing.pack(docs.limit(0), ranks).count() == 0
+    for documents in (1, 2, 100):
+        pieces = packing.pack(docs, ranks, bundle_documents=documents).collect()
+        assert sorted((p.doc_id, p.length) for p in pieces) == [(1, 3), (1, 3), (2, 2)]
+        assert len({(p.sequence_id, p.offset) for p in pieces}) == 3
+
+
 @pytest.mark.parametrize("lengths", [[], [5], [700] * 50, [1000, 24, 512, 512, 300, 400, 324], list(range(1, 1024))])
 def test_every_piece_is_placed_once(lengths):
     rows = packing.pack_lengths(np.array(lengths, np.int64), 1024)
