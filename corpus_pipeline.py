@@ -60,7 +60,7 @@ def unseen_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into sequences of at most 1024 tokens."""
-    return jobs.with_checksums(packing.pack(docs, jobs.byte_bpe_ranks()))
+    return jobs.with_checksums(packing.pack(docs, jobs.byte_bpe_ranks(), special=jobs.BYTE_BPE_SPECIAL))
 
 
 STAGES = [
