@@ -46,7 +46,7 @@ class _Aligner:
         if text:
             spelled = b" " + text.encode()
             found = self.first.encode(" " + text), self.second.encode(text)
-            if all(b"".join(map(x.tokens.__getitem__, ids.tolist())) == spelled for x, ids in zip((self.first, self.second), found, strict=True)):
+            if self.first.decode(found[0]) == self.second.decode(found[1]) == spelled:
                 return found
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
 

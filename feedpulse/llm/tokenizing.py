@@ -38,8 +38,13 @@ class BytePairTokenizer:
         return np.concatenate([*parts, self._encode(text[start:])]) if parts else self._encode(text)
 
     def _encode(self, text: str) -> np.ndarray:
+        if not self.special:  # an empty list of special tokens would be searched for at every character
+            return np.array(self.encoding.encode_ordinary(text), np.uint32)
         return self.encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=())
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        return self.encoding.decode_bytes(ids.tolist())
+
 
 class PieceTokenizer:
     """A sentencepiece model, which puts a space before the text."""
@@ -57,6 +62,9 @@ class PieceTokenizer:
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.model.encode(text), np.int64)
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
 
 @lru_cache(maxsize=2)
 def byte_pair(ranks: bytes, special: tuple[tuple[str, int], ...] = ()) -> BytePairTokenizer:
