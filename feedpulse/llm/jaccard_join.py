@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm import text as texts
 from feedpulse.llm.components import connected_components
+from feedpulse.llm.skew import join_groups
 from feedpulse.sinks.storage import materialize
 
 WIDTH = 5
@@ -100,12 +101,13 @@ def shingle_sets(column: pa.Array, classes: tuple[np.ndarray, np.ndarray]) -> It
                 yield np.zeros(0, np.uint64)
 
 
-def parity(shingles: np.ndarray) -> np.ndarray:
-    """Which of ``64 * SKETCH`` buckets hold an odd number of shingles, as 64-bit integers.
+def parity(shingles: np.ndarray, words: int = SKETCH) -> np.ndarray:
+    """Which of ``64 * words`` buckets hold an odd number of shingles, as 64-bit integers.
 
-    Two sets differ in at least as many shingles as these bits do.
+    Two sets differ in at least as many shingles as these bits do. ``words`` is a
+    power of two; the exclusive or of both halves is the sketch of half the size.
     """
-    odd = np.bincount((shingles % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    odd = np.bincount((shingles % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
@@ -115,14 +117,16 @@ def _lists(offsets: np.ndarray, values: list[np.ndarray]) -> pa.Array:
 
 
 def link_near_duplicates(
-    docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 80, max_words: int = 500_000
+    docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 80, max_words: int = 500_000, max_ids: int = 500_000
 ) -> DataFrame:
     """``key, n_shingles, component_id`` for every document.
 
     Two documents are linked when at least ``percent`` % of the shingles in
     either are in both. ``component_id`` is the smallest ``key`` that links
     reach. Null and empty texts have no shingle and are linked with nothing.
-    Keys are integers; repeated rows of one key count as copies.
+    Keys are integers; repeated rows of one key count as copies. Where up to
+    ``max_ids`` documents (some 50 MB in memory) must be compared as a whole, their
+    ids are broadcast, otherwise joined.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
@@ -130,20 +134,22 @@ def link_near_duplicates(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sets, same, prefixes, bits = [], [], [], [], []
+            sizes, sets, same, prefixes, bits, sketches = [], [], [], [], [], []
             for s in shingle_sets(batch.column(1), classes.value):
                 sizes.append(len(s))
                 sets.append(xxhash.xxh3_128_digest(s.tobytes()))
                 bits.append(parity(s))
+                sketches.append(parity(s, max(SKETCH, 1 << (len(s) // 64).bit_length())))
                 prefixes.append(s[: len(s) - -(-percent * len(s) // 100) + 1] if len(s) else s)
                 same.append(xxhash.xxh3_128_digest(prefixes[-1].tobytes()))
             columns = [pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(same, pa.binary())]
-            columns += [_lists([len(x) for x in found], found) for found in (prefixes, bits)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n", "set", "same", "prefix", "bits"])
+            columns += [_lists([len(x) for x in found], found) for found in (prefixes, bits, sketches)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n", "set", "same", "prefix", "bits", "sketch"])
 
-    described = materialize(docs.mapInArrow(describe, "id long, n long, set binary, same binary, prefix array<long>, bits array<long>"))
+    lists = "prefix array<long>, bits array<long>, sketch array<long>"
+    described = materialize(docs.mapInArrow(describe, f"id long, n long, set binary, same binary, {lists}"))
     # A node is a distinct set, a group all nodes with the same size and prefix; both are named by their smallest id.
-    nodes = described.where("n > 0").groupBy("n", "same", "set", "bits").agg(F.min("id").alias("node"))
+    nodes = described.where("n > 0").groupBy("n", "same", "set", "bits", "sketch").agg(F.min("id").alias("node"))
     nodes = materialize(nodes)
     groups = nodes.groupBy("n", "same").agg(F.min("node").alias("group"), F.count("*").alias("members"))
     members = materialize(nodes.join(groups.where("members > 1"), ["n", "same"]).select("group", "node", "n"))
@@ -160,12 +166,29 @@ def link_near_duplicates(
         shared = F.least(n - at, other_n - other_at)
         return shared * 100 >= percent * (n + other_n - shared)
 
+    def room(both, different):
+        """Whether two sets of ``both`` shingles that differ in at least ``different`` can be similar enough."""
+        return (both - different) * 100 >= percent * (both + different)
+
     def alike(x: str, y: str):
-        """Whether the sketches leave room for enough shared shingles."""
         bits = (F.bit_count(F.get(f"{x}.bits", F.lit(k)).bitwiseXOR(F.get(f"{y}.bits", F.lit(k)))) for k in range(SKETCH))
-        both = F.col(f"{x}.n") + F.col(f"{y}.n")
-        shared = (both - sum(bits)) / 2
-        return shared * 100 >= percent * (both - shared)
+        return room(F.col(f"{x}.n") + F.col(f"{y}.n"), sum(bits))
+
+    def sketched(pairs: DataFrame) -> DataFrame:
+        """The pairs that can be similar enough by their larger sketches, the size of which follows from the text's."""
+        for side in ("a", "b"):
+            own = nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+            pairs = pairs.join(own, side)
+        size = F.least(F.size("sketch_a"), F.size("sketch_b"))
+
+        def folded(sketch: str):
+            halves = F.slice(sketch, F.lit(1), size), F.slice(sketch, size + 1, size)
+            return F.when(F.size(sketch) == size, F.col(sketch)).otherwise(F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y)))
+
+        bits = F.zip_with(folded("sketch_a"), folded("sketch_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        different = F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+        near = F.greatest(F.size("sketch_a"), F.size("sketch_b")) <= 2 * size  # always, from 50 % on
+        return pairs.where(~near | room(F.col("n_a") + F.col("n_b"), different)).select("a", "b")
 
     def expand(pairs: DataFrame) -> DataFrame:
         """All member pairs of the group pairs ``a, b``."""
@@ -179,25 +202,35 @@ def link_near_duplicates(
         found = list(shingle_sets(column, classes.value))
         return _lists([len(s) for s in found], found)
 
+    def sets(places: DataFrame) -> DataFrame:
+        """The whole set of every ``id``, once for each of its places ``star, seat``."""
+        places = materialize(places.groupBy("id").agg(F.collect_set(F.struct("star", "seat")).alias("places")))
+        if places.count() <= max_ids:
+            places = F.broadcast(places)
+        found = docs.join(places, "id").select("id", "places", whole_set("text").alias("set"))
+        return found.select("id", F.inline("places"), "set")
+
     def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs whose whole sets are similar enough."""
-        pairs = materialize(pairs)
-        ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-        if ids.count() <= 5_000_000:  # at most 40 MB
-            ids = F.broadcast(ids)
-        sets = docs.join(ids, "id", "left_semi").dropDuplicates(["id"]).select("id", whole_set("text").alias("set"))
-        sets = materialize(sets)
-        joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("left")), "a")
-        joined = joined.join(sets.select(F.col("id").alias("b"), F.col("set").alias("right")), "b")
+        """The pairs whose whole sets are similar enough.
+
+        The pairs of one ``a`` are a star, and its members sit in rows of about
+        64. So a set moves once for each pair, and that of ``a`` once for each row.
+        """
+        pairs = materialize(sketched(pairs))
+        stars = materialize(pairs.groupBy("a").agg(F.count("*").alias("links")))
+        seat = F.pmod(F.xxhash64("b"), F.ceil(F.col("links") / 64)).alias("seat")
+        seated = materialize(join_groups(pairs, stars, "a", "links").select(F.col("a").alias("star"), seat, "b"))
+        left = sets(seated.select(F.col("star").alias("id"), "star", "seat")).withColumnsRenamed({"id": "a", "set": "left"})
+        right = sets(seated.select(F.col("b").alias("id"), "star", "seat")).withColumnsRenamed({"id": "b", "set": "right"})
         shared = F.size(F.array_intersect("left", "right"))
-        return joined.where(shared * 100 >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
+        similar = shared * 100 >= percent * (F.size("left") + F.size("right") - shared)
+        return left.join(right, ["star", "seat"]).where(similar).select("a", "b").distinct()
 
     near = lists.where(possible(F.col("n"), F.col("at"), F.col("hub.n"), F.col("hub.at")))
     pairs = near.select(F.col("hub.group").alias("a"), F.col("group").alias("b")).distinct()
     inside = members.select(F.col("group").alias("a"), F.col("node").alias("b")).where("a != b")
     pairs = expand(pairs).unionByName(inside).distinct()
-    x, y = (nodes.select(F.col("node").alias(side), "n", "bits").alias(name) for side, name in (("a", "x"), ("b", "y")))
-    links = materialize(verified(pairs.join(x, "a").join(y, "b").where(alike("x", "y")).select("a", "b")))
+    links = materialize(verified(pairs))
     named = connected_components(links)
 
     # What is still apart in a list, or within a group, is checked pair by pair.
