@@ -122,15 +122,24 @@ def received_history(messages: DataFrame, points: DataFrame, history_end) -> Dat
 
 
 def user_daily_messages(
-    messages: DataFrame, first_day, last_day, history_end=None, events: DataFrame | None = None
+    messages: DataFrame,
+    first_day,
+    last_day,
+    history_end=None,
+    events: DataFrame | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Senders of each day who ever received a message, with sent counts for
     the day and received counts over all history up to the end of that day.
 
     ``history_end`` (default: the end of ``last_day``) lets a daily run that
     starts later than midnight count, for its report day, every received row
-    before the run's ``as_of``.
+    before the run's ``as_of``. For a single day, a stored ``history`` of all
+    users up to its end can give the received counts instead of the log.
     """
+    if history is not None:
+        received = history.where("messages_received > 0").select("user_id", "messages_received", "users_received")
+        return daily_senders(messages, first_day, last_day).join(received, "user_id")
     last = C.as_date(last_day)
     hi = C.as_timestamp(history_end) if history_end is not None else dt.datetime.combine(
         last + dt.timedelta(days=1), dt.time()
@@ -172,6 +181,7 @@ def report(
     keep_unknown: bool = False,
     history_end=None,
     events: DataFrame | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Long-form report rows for every day in ``[first_day, last_day]``.
 
@@ -180,11 +190,12 @@ def report(
     the day and includes pure receivers. Messenger users without feed rows
     are dropped unless ``keep_unknown``, which keeps them (and NULL
     attributes) under the value ``unknown``. ``events`` may carry a prebuilt
-    :func:`received_events` table covering every day of the range.
+    :func:`received_events` table covering every day of the range, and
+    ``history`` the stored user history up to the end of a single day.
     """
     fu = user_daily_feed(feed, first_day, last_day)
     if received == "history":
-        mu = user_daily_messages(messages, first_day, last_day, history_end, events)
+        mu = user_daily_messages(messages, first_day, last_day, history_end, events, history)
     elif received == "day":
         mu = user_daily_messages_same_day(messages, first_day, last_day)
     else:

@@ -116,21 +116,24 @@ def lifecycle(
     last_day,
     history_end,
     churn_days: int = 15,
+    seen: DataFrame | None = None,
 ) -> DataFrame:
     """Per day in ``[first_day, last_day]``: dau, new_users and left_users.
 
-    A user's first and last days come from all feed rows before ``history_end``.
+    A user's first and last days come from all feed rows before ``history_end``,
+    or from ``seen``, a stored table of them (``user_id, first_day, last_day``).
     New users are first seen on the day; left users were last seen
     ``churn_days`` days earlier (a user who came back is not churned). Every
     calendar day appears, with zeros where nothing matches.
     """
     spark = feed.sparkSession
     lo, hi = C.as_date(first_day), C.as_date(last_day)
-    seen = (
-        feed.where(C.time_before(history_end))
-        .groupBy("user_id")
-        .agg(F.min(C.day()).alias("first_day"), F.max(C.day()).alias("last_day"))
-    )
+    if seen is None:
+        seen = (
+            feed.where(C.time_before(history_end))
+            .groupBy("user_id")
+            .agg(F.min(C.day()).alias("first_day"), F.max(C.day()).alias("last_day"))
+        )
     new_users = (
         seen.where(F.col("first_day").between(C.date_lit(lo), C.date_lit(hi)))
         .groupBy(F.col("first_day").alias("date"))
@@ -321,14 +324,17 @@ def retention_cohorts(feed: DataFrame, as_of, weeks: int = 8) -> DataFrame:
     )
 
 
-def digest_days(feed: DataFrame, messages: DataFrame, first_day, last_day, churn_days: int = 15) -> DataFrame:
+def digest_days(
+    feed: DataFrame, messages: DataFrame, first_day, last_day, churn_days: int = 15, seen: DataFrame | None = None
+) -> DataFrame:
     """Per day in ``[first_day, last_day]`` with feed rows: dau, likes and views
     (any post_id), new and churned users (first and last days over all feed
-    history up to ``last_day``) and messages with a receiver."""
+    history up to ``last_day``, or from the stored table ``seen``) and messages with a receiver."""
     lo, hi = C.as_date(first_day), C.as_date(last_day)
     history = feed.where(C.time_before(hi + dt.timedelta(days=1)))
     eng = daily_feed_engagement(history, lo, hi).withColumnRenamed("users", "dau")
-    seen = history.groupBy("user_id").agg(F.min(C.day()).alias("first_day"), F.max(C.day()).alias("last_day"))
+    if seen is None:
+        seen = history.groupBy("user_id").agg(F.min(C.day()).alias("first_day"), F.max(C.day()).alias("last_day"))
     new_users = (
         seen.where(F.col("first_day").between(C.date_lit(lo), C.date_lit(hi)))
         .groupBy(F.col("first_day").alias("date"))

@@ -79,7 +79,12 @@ WHERE cur.date >= DATE '2025-02-03'
 
 
 def daily_digest(
-    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, output: str | None = None, round_first: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    as_of=DEFAULT_AS_OF,
+    output: str | None = None,
+    round_first: bool = True,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """One-row digest of the day before ``as_of``: seven metrics with their
     day-over-day change, weekly volume and the top post; the text is posted
@@ -88,11 +93,13 @@ def daily_digest(
     Ratio metrics are shown rounded to two places, and by default their
     change is computed from the rounded value of the day (as the digest
     has always been read); ``round_first=False`` uses the unrounded value.
+    With the stored ``history`` of users up to that day, only two weeks of the
+    logs are read.
     """
     d = C.day_offset(as_of, -1)
     feed = tables.feed_actions(spark, tables_dir).where(C.time_before(as_of))
     msgs = tables.message_actions(spark, tables_dir).where(C.time_before(as_of))
-    days = M.digest_days(feed, msgs, d - dt.timedelta(days=13), d)
+    days = M.digest_days(feed, msgs, d - dt.timedelta(days=13), d, seen=history)
     vals = M.digest_values(days)
     on_d = F.col("date") == C.date_lit(d)
     on_prev = F.col("date") == C.date_lit(d - dt.timedelta(days=1))
@@ -137,11 +144,17 @@ def daily_digest(
     return result
 
 
-def week_comparison(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Last week's daily users, new users, churned users and CTR beside this week's."""
+def week_comparison(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, history: DataFrame | None = None
+) -> DataFrame:
+    """Last week's daily users, new users, churned users and CTR beside this week's.
+
+    With the stored ``history`` of users up to the day before ``as_of``, only two
+    weeks of the log are read.
+    """
     lo, hi = C.day_offset(as_of, -14), C.day_offset(as_of, -1)
     feed = tables.feed_actions(spark, tables_dir)
-    life = M.lifecycle(feed, lo, hi, as_of)
+    life = M.lifecycle(feed, lo, hi, as_of, seen=history)
     eng = M.daily_feed_engagement(feed.where(C.time_before(as_of)), lo, hi).select(
         "date", C.pct("likes", "views").alias("ctr_pct")
     )

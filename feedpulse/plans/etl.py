@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 from feedpulse.functions import core as C
 from feedpulse.operators import dimensions as D
 from feedpulse.sinks import partitions, storage
+from feedpulse.sinks.day_table import DayTable
 from feedpulse.sources import ingest, schemas, tables
 
 DEFAULT_AS_OF = "2025-03-31 00:00:00"
@@ -34,29 +36,63 @@ REPORT_SCHEMA = T.StructType(
 # --- ingest ---------------------------------------------------------------------------
 
 
-def _ingest(spark, tables_dir, name, schema, rules, output):
-    raw = spark.read.schema(schema).parquet(tables.table_path(tables_dir, name))
+LOGS = {
+    "feed": ("feed_actions", schemas.FEED_ACTIONS, ingest.feed_rules),
+    "messages": ("message_actions", schemas.MESSAGE_ACTIONS, ingest.message_rules),
+}
+
+
+def _ingest(spark, tables_dir, source, output, first_day, last_day) -> tuple[DataFrame, DataFrame]:
+    """Load one log and return the accepted and the rejected rows of the days loaded, as stored."""
+    name, schema, rules = LOGS[source]
     tables.use_utc(spark)
-    root = storage.job_dir(spark, f"{name}_ingest", tables_dir, output)
-    ingest.load(raw, rules, root)
-    extra = [T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())]
-    full = T.StructType([*schema.fields, *extra, T.StructField("event_date", T.DateType())])
-    accepted = spark.read.schema(full).parquet(root).where(F.col("status") == "accepted")
-    return accepted.select(*schema.fieldNames(), "event_date")
+    raw = spark.read.schema(schema).parquet(tables.table_path(tables_dir, name))
+    stores = ingest.stores(spark, storage.job_dir(spark, f"{name}_ingest", tables_dir, output), schema)
+    first_day, last_day = first_day or last_day, last_day or first_day
+    ingest.load(raw, rules(), *stores, first_day, last_day)
+    accepted, rejected = (store.read(first_day, last_day) for store in stores)
+    return accepted, rejected
 
 
-def feed_ingest(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def feed_ingest(spark: SparkSession, tables_dir: str, output: str | None = None, first_day=None, last_day=None) -> DataFrame:
     """Load raw feed files, quarantine invalid rows, store accepted rows by event day.
 
-    Returns the accepted rows as stored.
+    Loads the days given, or all of them, and returns their accepted rows as stored.
     """
-    return _ingest(spark, tables_dir, "feed_actions", schemas.FEED_ACTIONS, ingest.feed_rules(), output)
+    return _ingest(spark, tables_dir, "feed", output, first_day, last_day)[0]
 
 
-def message_ingest(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def message_ingest(spark: SparkSession, tables_dir: str, output: str | None = None, first_day=None, last_day=None) -> DataFrame:
     """Load raw message files, quarantine rows without sender or time, store by event day."""
-    return _ingest(spark, tables_dir, "message_actions", schemas.MESSAGE_ACTIONS, ingest.message_rules(), output)
+    return _ingest(spark, tables_dir, "messages", output, first_day, last_day)[0]
+
+
+def daily_log_load(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, output: str | None = None) -> DataFrame:
+    """The nightly load: ``day`` of both logs into the stored tables, and a count of what came.
+
+    ``source, status, rows, users``, always four rows. Other stored days stay as they are.
+    """
+    counts = []
+    for source in LOGS:
+        for status, rows in zip(("accepted", "rejected"), _ingest(spark, tables_dir, source, output, day, day), strict=True):
+            counted = rows.agg(F.count("*").alias("rows"), F.count_distinct("user_id").alias("users"))
+            counts.append(counted.select(F.lit(source).alias("source"), F.lit(status).alias("status"), "rows", "users"))
+    return reduce(DataFrame.unionByName, counts)
+
 
+DAILY_LOG_LOAD_SQL = """
+WITH logs AS (
+  SELECT 'feed' AS source, user_id, user_id IS NOT NULL AND coalesce(action IN ('view', 'like'), false) AS valid
+  FROM feed_actions WHERE CAST(timezone('UTC', time) AS DATE) = DATE '2025-03-30'
+  UNION ALL
+  SELECT 'messages', user_id, user_id IS NOT NULL
+  FROM message_actions WHERE CAST(timezone('UTC', time) AS DATE) = DATE '2025-03-30'
+), kinds AS (
+  SELECT * FROM (VALUES ('feed'), ('messages')) s(source), (VALUES ('accepted', true), ('rejected', false)) t(status, valid)
+)
+SELECT source, status, count(l.valid) AS rows, count(DISTINCT user_id) AS users
+FROM kinds LEFT JOIN logs l USING (source, valid) GROUP BY ALL
+"""
 
 FEED_INGEST_SQL = """
 SELECT user_id, post_id, action, timezone('UTC', time) AS time, age, gender, os, exp_group, country, city, source,
@@ -92,12 +128,17 @@ GROUP BY user_id, age, gender, os
 """
 
 
-def user_daily_messages(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def user_daily_messages(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, history: DataFrame | None = None
+) -> DataFrame:
     """Senders of the day before ``as_of`` who ever received a message, with
-    that day's sent counts and all-history received counts."""
+    that day's sent counts and all-history received counts.
+
+    With the stored ``history`` of users up to that day, only the day is read.
+    """
     d = C.day_offset(as_of, -1)
     msgs = tables.message_actions(spark, tables_dir)
-    return D.user_daily_messages(msgs, d, d, as_of).select(
+    return D.user_daily_messages(msgs, d, d, as_of, history=history).select(
         "event_date", "user_id", "messages_sent", "users_sent", "messages_received", "users_received"
     )
 
@@ -139,17 +180,8 @@ FROM s FULL JOIN r USING (user_id)
 # --- dimension report -------------------------------------------------------------------------
 
 
-def _report_table(spark, tables_dir, output) -> str:
-    return os.path.join(storage.job_dir(spark, "dimension_report", tables_dir, output), "report")
-
-
-def _read_report(spark, path, first_day, last_day) -> DataFrame:
-    return (
-        spark.read.schema(REPORT_SCHEMA)
-        .parquet(path)
-        .where(F.col("event_date").between(C.date_lit(first_day), C.date_lit(last_day)))
-        .select(*D.REPORT_COLUMNS)
-    )
+def _report_table(spark, tables_dir, output) -> DayTable:
+    return DayTable(spark, os.path.join(storage.job_dir(spark, "dimension_report", tables_dir, output), "report"), REPORT_SCHEMA)
 
 
 def dimension_report_etl(
@@ -160,6 +192,7 @@ def dimension_report_etl(
     received: str = "history",
     keep_unknown: bool = False,
     append: bool = False,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Daily job: the report of the day before ``as_of``, stored as that day's
     partition of the report table.
@@ -168,18 +201,19 @@ def dimension_report_etl(
     rows instead, for tables fed by several writers (a retried append can
     then duplicate a day). ``received`` and ``keep_unknown`` choose how the
     messenger side is counted (see :func:`feedpulse.operators.dimensions.report`).
+    With the stored ``history`` of users up to the report day, only that day is
+    read from the logs.
     """
     d = C.day_offset(as_of, -1)
     feed = tables.feed_actions(spark, tables_dir).where(C.time_before(as_of))
     msgs = tables.message_actions(spark, tables_dir).where(C.time_before(as_of))
-    rows = D.report(feed, msgs, d, d, received=received, keep_unknown=keep_unknown, history_end=as_of)
-    path = _report_table(spark, tables_dir, output)
-    out = rows.select(*REPORT_SCHEMA.fieldNames())
+    rows = D.report(feed, msgs, d, d, received=received, keep_unknown=keep_unknown, history_end=as_of, history=history)
+    table = _report_table(spark, tables_dir, output)
     if append:
-        out.write.mode("append").partitionBy("event_date").parquet(path)
+        table.append(rows)
     else:
-        partitions.write_days(out, path)
-    return _read_report(spark, path, d, d)
+        table.replace(rows, d, d)
+    return table.read(d, d).select(*D.REPORT_COLUMNS)
 
 
 DIMENSION_REPORT_SQL = """
@@ -263,8 +297,8 @@ def dimension_report_backfill(
     the message history is read once, not once per chunk.
     """
     lo, hi = C.as_date(first_day), C.as_date(last_day)
-    path = _report_table(spark, tables_dir, output)
-    progress = os.path.join(path, "_progress", f"{lo.isoformat()}_{hi.isoformat()}")
+    table = _report_table(spark, tables_dir, output)
+    progress = os.path.join(table.path, "progress", f"{lo.isoformat()}_{hi.isoformat()}")
     finished = sum(n.startswith("finished-") for n in partitions.list_names(spark, progress))
     markers = os.path.join(progress, f"run-{finished}")
     done = set(partitions.list_names(spark, markers))
@@ -285,13 +319,10 @@ def dimension_report_backfill(
                 # received ledger up to the end of the range, stored once.
                 end = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())
                 events = storage.materialize(D.received_events(msgs, end))
-            first, last = min(todo), max(todo)
-            rows = D.report(feed, msgs, first, last, events=events).where(
-                F.col("event_date").isin([C.date_lit(d) for d in todo])
-            )
-            partitions.write_days(rows.select(*REPORT_SCHEMA.fieldNames()), path)
+            # A chunk is finished from its start, so what is left of it has no gaps.
+            table.replace(D.report(feed, msgs, min(todo), max(todo), events=events), min(todo), max(todo))
             for d in todo:
                 partitions.touch(spark, os.path.join(markers, d.isoformat()))
         day = chunk_end + dt.timedelta(days=1)
     partitions.touch(spark, os.path.join(progress, f"finished-{finished}"))
-    return _read_report(spark, path, lo, hi)
+    return table.read(lo, hi).select(*D.REPORT_COLUMNS)

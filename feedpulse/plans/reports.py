@@ -131,12 +131,16 @@ GROUP BY user_id
 
 
 def user_lifecycle(
-    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, churn_days: int = 15
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, churn_days: int = 15, history: DataFrame | None = None
 ) -> DataFrame:
-    """Daily active, new and churned users over the 14 days before ``as_of``."""
+    """Daily active, new and churned users over the 14 days before ``as_of``.
+
+    With the stored ``history`` of users up to the day before ``as_of``, only
+    these days of the log are read.
+    """
     feed = tables.feed_actions(spark, tables_dir)
     return metrics.lifecycle(
-        feed, C.day_offset(as_of, -14), C.day_offset(as_of, -1), as_of, churn_days
+        feed, C.day_offset(as_of, -14), C.day_offset(as_of, -1), as_of, churn_days, history
     )
 
 

@@ -8,6 +8,7 @@ table, which Spark skips when it reads the table.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,3 +45,27 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, p, _ = _fs(spark, path)
     fs.create(p, True).close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    fs, p, jvm = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file, unless there is one of that name: then nothing changes and the answer is False."""
+    fs, p, jvm = _fs(spark, path)
+    try:
+        stream = fs.create(p, False)
+    except Py4JJavaError:
+        if not fs.exists(p):
+            raise
+        return False
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    return True

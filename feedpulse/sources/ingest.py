@@ -4,8 +4,7 @@ Rows are read with the declared schema and checked against a short list of
 rules; the first failed rule names the quarantine reason. Accepted rows are
 stored unchanged (repeated rows stay repeated, because every downstream count
 includes them) with their UTC ``event_date``; rejected rows go to a quarantine
-table with the reason. Both are written in one pass with dynamic partition
-overwrite, so loading a day again replaces that day instead of adding to it.
+table with the reason. Loading a day again replaces that day in both tables.
 """
 
 from __future__ import annotations
@@ -14,8 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedpulse.functions import core as C
+from feedpulse.sinks.day_table import DayTable
+
 
 def feed_rules() -> list[tuple[str, Column]]:
     """Feed rows need a user, a time and an action that is exactly 'view' or 'like'."""
@@ -47,19 +49,22 @@ def validate(raw: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
     return raw.withColumn("event_date", C.day()).withColumn("reason", reason(rules))
 
 
-def load(raw: DataFrame, rules, root: str) -> None:
-    """Mark rows as accepted or rejected and store them by event day, in one
-    pass over the raw files.
+def load(raw: DataFrame, rules, accepted: DayTable, quarantine: DayTable, first_day=None, last_day=None) -> None:
+    """Store the valid rows and the rejected ones, with the reason, in a table each.
 
-    A day's accepted rows and its quarantine share a partition, told apart by
-    ``status``, so loading a day again replaces both, even if one is now empty.
+    With a span of days, only their rows are read and only these days are replaced, in both
+    tables, even if nothing is left of them. Without one, ``raw`` is the whole log.
     """
+    if first_day is not None:
+        raw = raw.where(C.time_between_days(first_day, last_day))
     checked = validate(raw, rules)
-    status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-    out = checked.select(*raw.columns, "reason", status.alias("status"), "event_date")
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(root)
-    )
+    accepted.replace(checked.where(F.col("reason").isNull()), first_day, last_day)
+    quarantine.replace(checked.where(F.col("reason").isNotNull()), first_day, last_day)
+
+
+def stores(spark, root: str, schema: T.StructType) -> tuple[DayTable, DayTable]:
+    """The tables of valid and of rejected rows below ``root``."""
+    day = T.StructField("event_date", T.DateType())
+    reason = T.StructField("reason", T.StringType())
+    accepted = DayTable(spark, f"{root}/accepted", T.StructType([*schema.fields, day]))
+    return accepted, DayTable(spark, f"{root}/quarantine", T.StructType([*schema.fields, reason, day]))

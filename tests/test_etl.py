@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.operators import dimensions as D
 from feedpulse.plans import etl
+from feedpulse.sources import ingest, schemas
 from tests.oracle import assert_matches
 
 CASES = [
@@ -84,7 +85,7 @@ def test_ingest_splits_every_row_once(spark, odd, tmp_path, job, name, n_rules):
     out = str(tmp_path)
     accepted = job(spark, odd, output=out).count()
     raw = spark.read.parquet(f"{odd}/{name}.parquet")
-    stored = spark.read.parquet(*glob.glob(f"{out}/{name}_ingest/*")).where("status = 'rejected'")
+    stored = _stored(spark, out, name)[1]
     assert stored.where("reason is null").count() == 0
     rejected = stored.count()
     assert accepted + rejected == raw.count()
@@ -110,6 +111,46 @@ def _feed_rows(spark, path, rows):
     feed.write.mode("overwrite").parquet(f"{path}/feed_actions.parquet")
 
 
+def _stored(spark, out, name):
+    schema = {"feed_actions": schemas.FEED_ACTIONS, "message_actions": schemas.MESSAGE_ACTIONS}[name]
+    return [table.read() for table in ingest.stores(spark, glob.glob(f"{out}/{name}_ingest/*")[0], schema)]
+
+
+def test_days_without_rows_become_empty(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.createDataFrame([], "user_id long, receiver_id long, time timestamp").write.parquet(f"{source}/message_actions.parquet")
+    rows = [(1, 1, "view", "2025-02-03 10:00:00"), (2, 1, "view", "2025-02-04 11:00:00"), (3, 1, "share", "2025-02-04 11:00:00"), (4, 1, "view", None)]
+    _feed_rows(spark, source, rows)
+    assert etl.feed_ingest(spark, source, output=out).count() == 2 and _stored(spark, out, "feed_actions")[1].count() == 2
+    _feed_rows(spark, source, [(1, 2, "view", "2025-02-03 10:00:00")])
+    counts = etl.daily_log_load(spark, source, "2025-02-04", output=out).collect()
+    assert {(r.source, r.status, r.rows, r.users) for r in counts} == {(s, k, 0, 0) for s in ("feed", "messages") for k in ("accepted", "rejected")}
+    accepted, rejected = _stored(spark, out, "feed_actions")
+    assert [r.post_id for r in accepted.collect()] == [1]  # the other day is as it was loaded
+    assert [r.reason for r in rejected.collect()] == ["time is null"]
+    assert [r.post_id for r in etl.feed_ingest(spark, source, output=out).collect()] == [2]
+    assert _stored(spark, out, "feed_actions")[1].count() == 0
+
+    _feed_rows(spark, source, rows)
+    spark.read.parquet(f"{source}/feed_actions.parquet").fillna({"os": "iOS"}).write.parquet(f"{source}/2/feed_actions.parquet")
+    spark.read.parquet(f"{source}/message_actions.parquet").write.parquet(f"{source}/2/message_actions.parquet")
+    report = lambda as_of: etl.dimension_report_etl(spark, f"{source}/2", as_of, output=out).count()
+    backfill = lambda: sorted(str(r.event_date) for r in etl.dimension_report_backfill(spark, f"{source}/2", "2025-02-03", "2025-02-05", output=out).collect())
+    assert report("2025-02-04 00:00:00") == report("2025-02-05 00:00:00") == 1
+    assert backfill() == ["2025-02-03", "2025-02-04"]
+    gone = spark.read.parquet(f"{source}/2/feed_actions.parquet").where("day(time) != 4").collect()
+    spark.createDataFrame(gone, schemas.FEED_ACTIONS).write.mode("overwrite").parquet(f"{source}/2/feed_actions.parquet")
+    assert backfill() == ["2025-02-03"]
+    assert report("2025-02-05 00:00:00") == 0 and report("2025-02-04 00:00:00") == 1
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_daily_load_matches_sql(spark, request, tmp_path, folder):
+    tables_dir = request.getfixturevalue(folder)
+    for _ in range(2):
+        assert_matches(etl.daily_log_load(spark, tables_dir, output=str(tmp_path)), etl.DAILY_LOG_LOAD_SQL, tables_dir)
+
+
 def test_corrected_rows_leave_the_quarantine(spark, tmp_path):
     source, out = str(tmp_path / "in"), str(tmp_path / "out")
     rows = [(1, 1, "view", "2025-02-03 10:00:00"), (2, 1, "share", "2025-02-03 11:00:00")]
@@ -117,8 +158,7 @@ def test_corrected_rows_leave_the_quarantine(spark, tmp_path):
     assert etl.feed_ingest(spark, source, output=out).count() == 1
     _feed_rows(spark, source, [rows[0], (2, 1, "like", "2025-02-03 11:00:00")])
     assert etl.feed_ingest(spark, source, output=out).count() == 2
-    stored = spark.read.parquet(*glob.glob(f"{out}/feed_actions_ingest/*"))
-    assert stored.where("status = 'rejected'").count() == 0
+    assert _stored(spark, out, "feed_actions")[1].count() == 0
 
 
 def test_a_finished_backfill_is_rebuilt(spark, tmp_path):
