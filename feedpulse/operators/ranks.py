@@ -81,11 +81,15 @@ def exact_percentiles(
     of ``value`` per ``by`` group, one column ``p_<i>`` per requested ``p``,
     plus ``n``. NULL values are ignored; ties count each unit."""
     by = list(by)
-    counts = (
-        units.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count("*").alias("c"))
-    )
+    counts = units.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("c"))
+    return percentiles_of_counts(counts, by, value, probs, slices)
+
+
+def percentiles_of_counts(
+    counts: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], slices: int = DEFAULT_SLICES
+) -> DataFrame:
+    """:func:`exact_percentiles` from the number ``c`` of units at each distinct value."""
+    by = list(by)
     ranked = below_sums(counts, by, value, ["c"], slices)
     sizes = counts.groupBy(*by).agg(F.sum("c").alias("n"))
     ranked = ranked.join(sizes, by)
@@ -154,3 +158,29 @@ def mann_whitney(
         F.when(nab > 0, F.col("gt") / nab).alias("share_greater"),
         F.when(nab > 0, F.col("eq") / nab).alias("share_tied"),
     )
+
+
+def box_summary(units: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Quartiles, whiskers at 1.5 interquartile ranges, extremes and outliers of ``value`` per ``by`` group.
+
+    Everything comes from the number of units at each distinct value, so the
+    units are read once and never joined. NULL values are ignored.
+    """
+    by = list(by)
+    counts = materialize(units.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("c")))
+    quartiles = percentiles_of_counts(counts, by, value, [0.25, 0.5, 0.75]).select(
+        *by, F.col("n").alias("users"), F.col("p_0").alias("q1"), F.col("p_1").alias("median"), F.col("p_2").alias("q3")
+    )
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = F.col(value).between(F.col("q1") - reach, F.col("q3") + reach)
+    return (
+        counts.join(F.broadcast(quartiles), by)  # one row per group
+        .groupBy(*by, "users", "q1", "median", "q3")
+        .agg(
+            F.min(value).alias("lowest"),
+            F.max(value).alias("highest"),
+            F.min(F.when(inside, F.col(value))).alias("whisker_low"),
+            F.max(F.when(inside, F.col(value))).alias("whisker_high"),
+            F.coalesce(F.sum(F.when(~inside, F.col("c"))), F.lit(0)).alias("outliers"),
+        )
+    )

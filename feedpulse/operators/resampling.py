@@ -8,10 +8,9 @@ reproduces its draws.
 Subsamples. Taking ``k`` distinct units uniformly from an arm of ``n`` equals
 keeping the ``k`` smallest of ``n`` independent uniform keys. Generating a key
 for every (replicate, unit) pair would cost ``R * n`` rows, so each unit draws
-directly the replicates where its key falls below a threshold ``t`` (a
-binomial count of uniformly chosen replicates, with keys uniform on
-``[0, t)``): the same distribution as the full draw, restricted to the keys
-that can matter. ``t`` leaves a six-sigma margin above ``k / n``, so the work
+directly the replicates where its key falls below a threshold ``t`` (the gaps
+between them are geometric) and a key uniform on ``[0, t)`` for each: the same
+distribution as the full draw, restricted to the keys that can matter. ``t`` leaves a six-sigma margin above ``k / n``, so the work
 is about ``R * (k + 6 sqrt(k))`` rows per arm whatever ``n`` is. Any
 (replicate, arm) left with fewer than ``k`` keys below ``t`` is redrawn
 exactly from all of its arm's units, so every sample has exactly ``k`` units.
@@ -25,28 +24,18 @@ carries one row per (replicate, arm) per task.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedpulse.functions.random import poisson_weight, uniform
 from feedpulse.sinks.storage import materialize
 
-_MASK = (1 << 63) - 1
-
-DRAW_SCHEMA = T.StructType(
-    [
-        T.StructField("replicate", T.IntegerType()),
-        T.StructField("arm", T.IntegerType()),
-        T.StructField("exp_group", T.IntegerType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("ctr", T.DoubleType()),
-        T.StructField("key", T.DoubleType()),
-    ]
-)
+DRAW_SCHEMA = "replicate int, arm int, exp_group int, user_id long, ctr double, key double"
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def spread(units: DataFrame) -> DataFrame:
@@ -69,39 +58,58 @@ def threshold(k: int, n: int) -> float:
     return min(1.0, (k + 6.0 * math.sqrt(k) + 20.0) / n)
 
 
+def _mix(x: np.ndarray) -> np.ndarray:
+    """Spread every input bit over the whole 64-bit value."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _uniforms(stream: np.ndarray, first: int, count: int) -> np.ndarray:
+    """Draws ``first`` to ``first + count - 1``, in ``(0, 1]``, of every stream: one row for each."""
+    turns = (np.arange(first, first + count, dtype=np.uint64) + np.uint64(1)) * _STEP
+    return ((_mix(stream[:, None] + turns) >> np.uint64(11)) + np.uint64(1)) * 2.0**-53
+
+
+def _below(stream: np.ndarray, t: float, replicates: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``(unit, replicate)`` pairs whose key is below ``t``, and these keys.
+
+    Whether a key is below is an independent chance of ``t`` for each replicate,
+    so all units of a batch step from one such replicate to the next together.
+    """
+    units, at, first = np.arange(len(stream)), np.zeros(len(stream), np.int64), 0
+    count = int(replicates * t + 4 * math.sqrt(replicates * t)) + 8  # seldom too few
+    found = []
+    with np.errstate(divide="ignore"):
+        miss = np.log1p(-t)
+    while len(units):
+        gaps = np.minimum(np.log(_uniforms(stream[units], first, count)) / miss, replicates).astype(np.int64) + 1
+        places = at[:, None] + np.cumsum(gaps, axis=1)
+        row, column = np.nonzero(places <= replicates)
+        found.append((units[row], places[row, column]))
+        going = places[:, -1] < replicates
+        units, at, first = units[going], places[going, -1], first + count
+    unit, replicate = (np.concatenate(x) for x in zip(*found, strict=True))
+    keys = (_mix(_mix(stream[unit] ^ _STEP) + replicate.astype(np.uint64) * _STEP) >> np.uint64(11)) * 2.0**-53 * t
+    return unit, replicate, keys
+
+
 def _candidate_draws(seed: int, replicates: int, thresholds: dict):
-    def draw(batches):
-        for pdf in batches:
-            reps_out, keys_out, idx_out = [], [], []
-            arms = pdf["arm"].to_numpy()
-            groups = pdf["exp_group"].to_numpy()
-            uids = pdf["user_id"].to_numpy()
-            for i in range(len(pdf)):
-                t = thresholds[int(arms[i])]
-                rng = np.random.default_rng(
-                    [seed & _MASK, int(groups[i]) & _MASK, int(uids[i]) & _MASK, int(arms[i])]
-                )
-                if t >= 1.0:
-                    reps = np.arange(replicates)
-                    keys = rng.random(replicates)
-                else:
-                    m = int(rng.binomial(replicates, t))
-                    reps = rng.choice(replicates, size=m, replace=False)
-                    keys = rng.random(m) * t
-                reps_out.append(reps)
-                keys_out.append(keys)
-                idx_out.append(np.full(len(reps), i))
-            if not reps_out:
-                continue
-            idx = np.concatenate(idx_out)
-            yield pd.DataFrame({
-                "replicate": (np.concatenate(reps_out) + 1).astype("int32"),
-                "arm": arms[idx].astype("int32"),
-                "exp_group": groups[idx].astype("int32"),
-                "user_id": uids[idx].astype("int64"),
-                "ctr": pdf["ctr"].to_numpy()[idx].astype("float64"),
-                "key": np.concatenate(keys_out),
-            })
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arms, groups, users = (batch[c].to_numpy().astype(np.int64) for c in ("arm", "exp_group", "user_id"))
+            stream = np.full(len(batch), seed, np.int64).astype(np.uint64)
+            for part in (groups, users, arms):
+                stream = _mix((stream ^ part.astype(np.uint64)) + _STEP)
+            for arm, t in thresholds.items():
+                own = np.flatnonzero(arms == arm)
+                size = max(1, int(500_000 / (replicates * t + 1)))  # units at a time, to bound memory
+                for members in (own[i : i + size] for i in range(0, len(own), size)):
+                    unit, replicate, keys = _below(stream[members], t, replicates)
+                    row = members[unit]
+                    columns = [replicate.astype(np.int32), *(batch[c].take(pa.array(row)) for c in ("arm", "exp_group", "user_id", "ctr")), keys]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["replicate", "arm", "exp_group", "user_id", "ctr", "key"])
+
     return draw
 
 
@@ -110,17 +118,15 @@ def _smallest(draws: DataFrame, k: int) -> DataFrame:
     return draws.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
 
 
-def _draws(units: DataFrame, replicates: int, k: int, seed: int, sizes: dict) -> DataFrame:
+def _thresholds(k: int, sizes: dict) -> dict[int, float]:
     if any(k > n for n in sizes.values()):
         raise ValueError("sample size larger than an arm")
-    thresholds = {0: threshold(k, sizes["a"]), 1: threshold(k, sizes["b"])}
-    coded = spread(units).select(
-        F.when(F.col("role") == "a", 0).otherwise(1).alias("arm"), "exp_group", "user_id", "ctr"
-    )
-    return coded.mapInPandas(_candidate_draws(seed, replicates, thresholds), DRAW_SCHEMA).select(
-        "replicate", F.when(F.col("arm") == 0, "a").otherwise("b").alias("role"),
-        "exp_group", "user_id", "ctr", "key",
-    )
+    return {0: threshold(k, sizes["a"]), 1: threshold(k, sizes["b"])}
+
+
+def _coded(units: DataFrame) -> DataFrame:
+    arm = F.when(F.col("role") == "a", 0).otherwise(1)
+    return spread(units).select(arm.alias("arm"), F.col("exp_group").cast("int").alias("exp_group"), "user_id", "ctr")
 
 
 def _exact_redraw(units: DataFrame, redo, k: int, seed: int) -> DataFrame:
@@ -143,7 +149,10 @@ def subsample(units: DataFrame, replicates: int, k: int, seed: int, sizes: dict)
     ``sizes`` maps role to its unit count. Returns
     ``(replicate, role, exp_group, user_id, ctr)``, materialised.
     """
-    picked = materialize(_smallest(_draws(units, replicates, k, seed, sizes), k))
+    draws = _coded(units).mapInArrow(_candidate_draws(seed, replicates, _thresholds(k, sizes)), DRAW_SCHEMA)
+    draws = draws.withColumn("role", F.when(F.col("arm") == 0, "a").otherwise("b")).drop("arm")
+    # Dealt out by sample before the ranking, so that each sample is sorted once.
+    picked = materialize(_smallest(draws.repartition("replicate", "role"), k))
     short = (
         picked.groupBy("replicate", "role").count().where(F.col("count") < k)
         .unionByName(_missing_groups(picked, replicates, list(sizes)))
@@ -157,6 +166,48 @@ def subsample(units: DataFrame, replicates: int, k: int, seed: int, sizes: dict)
     return keep.unionByName(_exact_redraw(units, redo, k, seed)).drop("key")
 
 
+_PACKED = np.dtype([("sample", np.int64), ("ctr", np.float64), ("key", np.float64)])
+
+
+def _sample_moments(units: DataFrame, replicates: int, k: int, seed: int, sizes: dict, block_draws: int = 250_000) -> DataFrame:
+    """Count, mean and variance of ``ctr`` over the ``k`` smallest keys of each replicate and arm.
+
+    Draws travel packed, by blocks of replicates with about ``block_draws`` draws,
+    and a block is sorted at once.
+    """
+    draw = _candidate_draws(seed, replicates, _thresholds(k, sizes))
+    size = max(1, int(block_draws / (2 * k + 12 * math.sqrt(k) + 40)))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in draw(batches):
+            replicate, arm, ctr, key = (batch[c].to_numpy() for c in ("replicate", "arm", "ctr", "key"))
+            draws = np.empty(len(batch), _PACKED)
+            draws["sample"], draws["ctr"], draws["key"] = 2 * replicate.astype(np.int64) + arm, ctr, key
+            order = np.argsort(replicate // size, kind="stable")
+            blocks, first = np.unique((replicate // size)[order], return_index=True)
+            parts = [part.tobytes() for part in np.split(draws[order], first[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(blocks), pa.array(parts, pa.binary())], ["block", "draws"])
+
+    def moments(table: pa.Table) -> pa.Table:
+        draws = np.frombuffer(b"".join(table["draws"].to_pylist()), _PACKED)
+        draws = draws[np.lexsort((draws["key"], draws["sample"]))]
+        samples, first, sample = np.unique(draws["sample"], return_index=True, return_inverse=True)
+        chosen = np.arange(len(draws)) - first[sample] < k
+        sample, ctr = sample[chosen], draws["ctr"][chosen]
+        n = np.bincount(sample)
+        mean = np.bincount(sample, ctr) / n
+        variance = np.bincount(sample, (ctr - mean[sample]) ** 2) / np.maximum(n - 1, 1)
+        columns = [(samples // 2).astype(np.int32), (samples % 2).astype(np.int32), n, mean, pa.array(variance, mask=n < 2)]
+        return pa.table([pa.array(c) for c in columns], ["replicate", "arm", "n", "mean", "var"])
+
+    packed = _coded(units).mapInArrow(pack, "block int, draws binary")
+    sides = packed.groupBy("block").applyInArrow(moments, "replicate int, arm int, n long, mean double, var double")
+    columns = [
+        F.max(F.when(F.col("arm") == arm, F.col(c))).alias(f"{c}_{name}") for arm, name in enumerate("ab") for c in ("n", "mean", "var")
+    ]
+    return sides.groupBy("replicate").agg(*columns)
+
+
 def replicate_moments(units: DataFrame, replicates: int, k: int, seed: int, sizes: dict) -> DataFrame:
     """Per replicate: count, mean and variance of ``ctr`` in each arm's sample.
 
@@ -166,8 +217,7 @@ def replicate_moments(units: DataFrame, replicates: int, k: int, seed: int, size
     """
     from feedpulse.operators.experiments import two_sample_moments
 
-    picked = _smallest(_draws(units, replicates, k, seed, sizes), k)
-    moments = materialize(two_sample_moments(picked, "ctr", by=["replicate"]))
+    moments = materialize(_sample_moments(units, replicates, k, seed, sizes))
     spark = units.sparkSession
     grid = spark.range(1, replicates + 1).select(F.col("id").cast("int").alias("replicate"))
     short = grid.join(moments.where((F.col("n_a") == k) & (F.col("n_b") == k)), "replicate", "left_anti")

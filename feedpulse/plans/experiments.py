@@ -189,36 +189,14 @@ FROM grid g, edges e
 def exp_box_summary(spark: SparkSession, tables_dir: str, experiment_id: int = 21) -> DataFrame:
     """Box-plot summary of user CTR per arm: quartiles, 1.5 IQR whiskers, outliers."""
     units, _ = units_for(spark, tables_dir, [experiment_id])
-    by = ["experiment_id", "exp_group"]
-    q = ranks.exact_percentiles(units, by, "ctr", [0.25, 0.5, 0.75]).select(
-        *by, F.col("p_0").alias("q1"), F.col("p_1").alias("median"), F.col("p_2").alias("q3")
-    )
-    fence_lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
-    fence_hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    vals = units.where(F.col("ctr").isNotNull()).join(q, by)
-    whiskers = vals.groupBy(*by).agg(
-        F.count("*").alias("users"),
-        F.min("ctr").alias("min_ctr"),
-        F.max("ctr").alias("max_ctr"),
-        F.min(F.when(F.col("ctr") >= fence_lo, F.col("ctr"))).alias("whisker_low"),
-        F.max(F.when(F.col("ctr") <= fence_hi, F.col("ctr"))).alias("whisker_high"),
-        F.first("q1").alias("q1"),
-        F.first("median").alias("median"),
-        F.first("q3").alias("q3"),
-    )
-    outliers = vals.join(whiskers.select(*by, "whisker_low", "whisker_high"), by).groupBy(*by).agg(
-        F.count_if(
-            (F.col("ctr") < F.col("whisker_low")) | (F.col("ctr") > F.col("whisker_high"))
-        ).alias("outliers")
-    )
-    return whiskers.join(outliers, by).select(
+    return ranks.box_summary(units, ["experiment_id", "exp_group"], "ctr").select(
         F.col("exp_group").cast("int"),
         "users",
-        "min_ctr",
+        F.col("lowest").alias("min_ctr"),
         "q1",
         "median",
         "q3",
-        "max_ctr",
+        F.col("highest").alias("max_ctr"),
         "whisker_low",
         "whisker_high",
         "outliers",

@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +39,21 @@ def test_subsample_inclusion_is_uniform(spark):
         assert abs(r["count"] / R - f) <= 4 * math.sqrt(f * (1 - f) / R)
 
 
+@pytest.mark.parametrize("t", [0.001, 0.3, 0.95, 1.0])
+def test_keys_below_a_threshold_are_independent_and_uniform(t):
+    units, replicates = 3000, 400
+    unit, replicate, keys = RS._below(RS._mix(np.arange(units, dtype=np.uint64)), t, replicates)
+    assert len(set(zip(unit.tolist(), replicate.tolist(), strict=True))) == len(unit)
+    assert replicate.min() >= 1 and replicate.max() <= replicates and keys.max() < t
+    total = units * replicates
+    assert abs(len(unit) - total * t) <= 4 * math.sqrt(total * t * (1 - t))
+    # Counts per unit and per replicate vary as binomial ones do.
+    for index, size, other in ((unit, units, replicates), (replicate - 1, replicates, units)):
+        spread = np.bincount(index, minlength=size).var()
+        assert abs(spread - other * t * (1 - t)) <= 6 * math.sqrt(2 / size) * other * t * (1 - t) + 0.05
+    assert abs(np.corrcoef(keys, unit)[0, 1]) < 5 / math.sqrt(len(keys)) and abs(keys.mean() / t - 0.5) < 2 / math.sqrt(len(keys))
+
+
 def test_subsample_falls_back_to_exact_draws(spark, monkeypatch):
     monkeypatch.setattr(RS, "threshold", lambda k, n: 0.05)
     s = RS.subsample(_units(spark), 50, 12, 3, {"a": 40, "b": 30})
