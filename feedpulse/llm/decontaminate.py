@@ -2,10 +2,10 @@
 
 A seed is a hash of five words picked by a fixed mask; the masks skip different
 positions, so a replaced word spoils only some of the seeds around it. Seeds of
-the benchmark and of the documents are joined, and each hit is checked by
-comparing the item, word by word, with the text it lies on. A part of an item
-counts as well, as a text may have lost or never held the rest. Everything runs
-as DataFrame operations.
+the benchmark and of the documents are joined; a hit tells how an item would lie
+on a text. Only then are the words of both fetched, once for each such place, and
+compared one by one. A part of an item counts as well, as a text may have lost or
+never held the rest. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.sinks.storage import materialize
+
 # Offsets of the words that a seed takes.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
 
@@ -25,7 +27,7 @@ def _words(text: Column) -> Column:
 
 
 def _seeds(words: Column, at: Column) -> Column:
-    """The seeds of all masks that begin at word ``at``; null where one would pass the end."""
+    """The seeds of all masks that begin at word ``at``; one that passes the end takes fewer words."""
     return F.array(
         *(F.xxhash64(F.lit(m), *(F.get(words, at + k) for k in mask)) for m, mask in enumerate(MASKS))
     )
@@ -44,7 +46,8 @@ def find_leaks(
     item_text: str = "text",
     similarity: float = 0.8,
     stretch: int = 10,
-    slice_words: int = 500_000,
+    slice_words: int = 250_000,
+    max_documents: int = 500_000,
 ) -> DataFrame:
     """Benchmark items found in the documents: ``key, item, position, matched, words``.
 
@@ -54,30 +57,39 @@ def find_leaks(
     of the item's first word, negative if the text begins later in the item, and
     ``matched`` counts the words of the item that stand in their places. Items of
     fewer than five words are too short to tell and are never found, and neither
-    are null or empty texts. The benchmark's seeds are broadcast, in as many
-    slices as keep each below about ``slice_words`` words; every slice is one
-    pass over the documents.
+    are null or empty texts. Rows that repeat an id are searched, or looked for, each
+    on its own, and the best place of all is returned. The benchmark's seeds are
+    broadcast, in as many slices as keep each near ``slice_words`` words; every slice
+    is one pass over the documents. Ids of up to ``max_documents`` documents with hits
+    are broadcast as well, to fetch their words; more are joined.
     """
     items = benchmark.select(F.col(item).alias("item"), _words(F.col(item_text)).alias("item_words"))
     items = items.where(F.size("item_words") >= len(MASKS[0]))
     total = items.agg(F.coalesce(F.sum(F.size("item_words")), F.lit(0))).first()[0]
     slices = max(1, -(-total // slice_words))
-    texts = docs.select(F.col(key).alias("document"), _words(F.col(text)).alias("words"))
-    spots = texts.select("document", "words", _positions(F.col("words"), len(MASKS[0]) - 1).alias("at"))
-    probes = spots.select("document", "words", "at", F.explode(_seeds(F.col("words"), F.col("at"))).alias("seed"))
-    hits = []
-    for k in range(slices):
-        part = items.where(F.pmod(F.xxhash64("item"), F.lit(slices)) == k)
-        own = part.select("item", "item_words", _positions(F.col("item_words"), len(MASKS[0]) - 1).alias("item_at"))
-        seeds = own.select("item", "item_words", "item_at", F.explode(_seeds(F.col("item_words"), F.col("item_at"))).alias("seed"))
-        hits.append(probes.join(F.broadcast(seeds), "seed"))
-    start = F.col("at") - F.col("item_at")
-    same = F.transform(
-        F.sequence(F.lit(0), F.size("item_words") - 1),
-        lambda i: F.when(
-            (start + i >= 0) & (F.get("words", F.greatest(start + i, F.lit(0))) == F.get("item_words", i)), 1
-        ).otherwise(0),
-    )
+    spots = docs.select(F.col(key).alias("document"), _words(F.col(text)).alias("words"))
+    spots = spots.select("document", "words", _positions(F.col("words"), len(MASKS[0]) - 1).alias("at"))
+    probes = spots.select("document", "at", F.explode(_seeds(F.col("words"), F.col("at"))).alias("seed"))
+    own = items.select("item", "item_words", _positions(F.col("item_words"), len(MASKS[0]) - 1).alias("item_at"))
+    seeds = own.select("item", "item_at", F.explode(_seeds(F.col("item_words"), F.col("item_at"))).alias("seed"))
+    # A long item is spread over the slices, too.
+    part = F.pmod(F.xxhash64("item", "item_at"), F.lit(slices))
+    hits = [probes.join(F.broadcast(seeds.where(part == k)), "seed") for k in range(slices)]
+    start = (F.col("at") - F.col("item_at")).alias("start")
+    places = materialize(reduce(DataFrame.unionByName, (h.select("document", "item", start) for h in hits)).distinct())
+
+    found = places.select("document").distinct()
+    if found.count() <= max_documents:
+        found = F.broadcast(found)
+    texts = docs.select(F.col(key).alias("document"), F.col(text).alias("text"))
+    texts = texts.join(found.withColumnRenamed("document", "id"), F.col("document").eqNullSafe(F.col("id")), "left_semi")
+    texts = texts.select(F.col("document").alias("id"), _words(F.col("text")).alias("words"))
+    items = items.withColumnRenamed("item", "own")
+    pairs = places.join(texts, F.col("document").eqNullSafe(F.col("id"))).join(items, F.col("item").eqNullSafe(F.col("own")))
+    first = F.greatest(-F.col("start"), F.lit(0))
+    size = F.least(F.size("item_words") - first, F.size("words") - F.col("start") - first)
+    laid = F.slice("item_words", first + 1, size), F.slice("words", F.col("start") + first + 1, size)
+    same = F.zip_with(*laid, lambda x, y: F.when(x == y, 1).otherwise(0))
 
     def count(found: Column, same: Column) -> Column:
         """Add a word; the bits of ``last`` tell which of the last ``stretch`` words are the same."""
@@ -88,16 +100,15 @@ def find_leaks(
     nothing = F.struct(*(F.lit(0).alias(c) for c in ("matched", "last", "most")))
     enough = (F.col("same.matched") >= similarity * F.col("size")) | (F.col("same.most") >= similarity * stretch)
     return (
-        reduce(DataFrame.unionByName, hits)
-        .select("document", "item", start.alias("position"), F.aggregate(same, nothing, count).alias("same"), F.size("item_words").alias("size"))
-        .groupBy("document", "item", "size")
-        .agg(F.max(F.struct(enough.alias("enough"), "same.matched", (-F.col("position")).alias("place"))).alias("best"))
+        pairs.select("document", "item", "start", F.aggregate(same, nothing, count).alias("same"), F.size("item_words").alias("size"))
+        .groupBy("document", "item")
+        .agg(F.max(F.struct(enough.alias("enough"), "same.matched", (-F.col("start")).alias("place"), "size")).alias("best"))
         .where("best.enough")
         .select(
             F.col("document").alias(key),
             F.col("item").alias(item),
             (-F.col("best.place")).alias("position"),
             F.col("best.matched").alias("matched"),
-            F.col("size").alias("words"),
+            F.col("best.size").alias("words"),
         )
     )
