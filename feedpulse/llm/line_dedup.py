@@ -18,9 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.llm.skew import join_groups
 from feedpulse.sinks.storage import materialize
 
-SEGMENTS = 64
 _BLANKS = b" \t\n\x0b\x0c\r"
 _PROBES = ((0, 0x9E3779B97F4A7C15), (7, 0xC2B2AE3D27D4EB4F), (19, 0x165667B19E3779F9))
 
@@ -43,22 +43,22 @@ def _hashes(keys) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(k) for k in keys), np.uint64)
 
 
-def _segments(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(58)).astype(np.int64)
+def _segments(hashes: np.ndarray, segments: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
 
 
-def _seen_again(docs: DataFrame, text: str, min_length: int, segment_bits: int) -> dict[int, bytes]:
+def _seen_again(docs: DataFrame, text: str, min_length: int, segments: int, segment_bits: int) -> dict[int, bytes]:
     """Segments of the filter of hashes seen in two documents or more, as compressed bits."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(found: list[np.ndarray]) -> pa.RecordBatch:
             hashes, count = np.unique(np.concatenate(found), return_counts=True)
             hashes = np.concatenate([hashes, hashes[count > 1]])  # twice at most, however common
-            segment = _segments(hashes)
+            segment = _segments(hashes, segments)
             order = np.argsort(segment, kind="stable")
-            parts = np.split(hashes[order], np.searchsorted(segment[order], np.arange(1, SEGMENTS)))
+            parts = np.split(hashes[order], np.searchsorted(segment[order], np.arange(1, segments)))
             return pa.RecordBatch.from_arrays(
-                [pa.array(range(SEGMENTS), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
+                [pa.array(range(segments), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
                 ["segment", "hashes"],
             )
 
@@ -96,7 +96,7 @@ def _seen_again(docs: DataFrame, text: str, min_length: int, segment_bits: int)
             )
 
     parts = docs.select(text).mapInArrow(collect, "segment int, hashes binary")
-    rows = parts.repartition(SEGMENTS, "segment").mapInArrow(build, "segment int, bits binary").collect()
+    rows = parts.repartition(segments, "segment").mapInArrow(build, "segment int, bits binary").collect()
     return {r["segment"]: r["bits"] for r in rows}
 
 
@@ -115,12 +115,14 @@ def drop_repeated_lines(
     case of ASCII letters; keys shorter than ``min_length`` characters always
     stay. Adds ``output`` with ``text`` (the kept lines), ``n_lines`` and
     ``n_dropped``; an existing column of that name is replaced. A null text
-    stays null and counts as one empty line. Rows with a null ``key`` stay as
-    they are. The filter takes ``filter_bits / 8`` bytes on every worker.
+    stays null and counts as one empty line. Rows that repeat a ``key`` are one
+    document with several texts. Rows with a null ``key`` stay as they are. The filter takes ``filter_bits / 8`` bytes on every worker.
     """
     spark = docs.sparkSession
-    segment_bits = filter_bits // SEGMENTS
-    shared = spark.sparkContext.broadcast(_seen_again(docs.where(F.col(key).isNotNull()), text, min_length, segment_bits))
+    segments = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))  # as many tasks build the filter
+    segment_bits = filter_bits // segments
+    again = _seen_again(docs.where(F.col(key).isNotNull()), text, min_length, segments, segment_bits)
+    shared = spark.sparkContext.broadcast(again)
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = {s: np.frombuffer(zlib.decompress(b), np.uint8) for s, b in shared.value.items()}
@@ -131,7 +133,7 @@ def drop_repeated_lines(
                 rows += [i] * len(keys)
                 lines += keys
             hashes = _hashes(lines)
-            segment = _segments(hashes)
+            segment = _segments(hashes, segments)
             kept = np.zeros(len(lines), bool)
             for s in np.unique(segment):
                 own = np.flatnonzero(segment == s)
@@ -148,16 +150,16 @@ def drop_repeated_lines(
     found = materialize(
         docs.where(F.col(key).isNotNull()).select(key, text).mapInArrow(suspects, f"document {kind}, line string")
     )
-    repeated = (
+    repeated = materialize(
         found.groupBy("line")
         .agg(F.count_distinct("document").alias("documents"), F.max("document").alias("keeper"))
         .where(F.col("documents") >= min_documents)
     )
     drops = (
-        found.join(repeated, "line")
+        join_groups(found, repeated, "line", "documents")
         .where(F.col("document") != F.col("keeper"))
         .groupBy("document")
-        .agg(F.collect_set("line").alias("__drop"))
+        .agg(F.collect_set("line").alias("__line_drop"))
     )
 
     @F.arrow_udf("text string, n_dropped long")
@@ -176,14 +178,14 @@ def drop_repeated_lines(
             dropped.append(len(keys) - len(left))
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(dropped, pa.int64())], ["text", "n_dropped"])
 
-    joined = docs.join(drops.withColumnRenamed("document", "__document"), F.col(key) == F.col("__document"), "left")
-    joined = joined.withColumn("__clean", clean(F.when(F.col("__drop").isNotNull(), F.col(text)), "__drop"))
+    joined = docs.join(drops.withColumnRenamed("document", "__line_document"), F.col(key) == F.col("__line_document"), "left")
+    joined = joined.withColumn("__line_clean", clean(F.when(F.col("__line_drop").isNotNull(), F.col(text)), "__line_drop"))
     lines = F.length(text) - F.length(F.replace(F.col(text), F.lit("\n"), F.lit(""))) + 1
     return joined.withColumn(
         output,
         F.struct(
-            F.coalesce("__clean.text", text).alias("text"),
+            F.coalesce("__line_clean.text", text).alias("text"),
             F.coalesce(lines, F.lit(1)).cast("long").alias("n_lines"),
-            F.col("__clean.n_dropped").alias("n_dropped"),
+            F.col("__line_clean.n_dropped").alias("n_dropped"),
         ),
-    ).drop("__document", "__drop", "__clean")
+    ).drop("__line_document", "__line_drop", "__line_clean")
