@@ -38,9 +38,11 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that repeat across documents, and documents of which nothing else was left."""
     found = line_dedup.drop_repeated_lines(docs, output="__lines")
-    found = found.where((F.col("__lines.n_dropped") == 0) | (F.trim("__lines.text") != ""))
     text = F.col("__lines.text")
-    changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    found = found.where((F.col("__lines.n_dropped") == 0) | text.rlike(r"\S"))
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
     return found.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns))
 
 
