@@ -2,7 +2,9 @@
 
 The trees see only how a URL is written: lengths, depth, digits, entropy,
 parameters, and how common its suffix is and how often such URLs were blocked.
-They learn from labelled URLs. Everything runs as DataFrame operations.
+They learn from labelled URLs. What is known of a labelled URL's suffix comes from the
+other folds only, so that no label explains itself. Everything runs as DataFrame
+operations.
 """
 
 from __future__ import annotations
@@ -12,7 +14,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.llm.skew import join_groups
+from feedpulse.sinks.storage import materialize
+
 ALLOW, BLOCK = "allow", "block"
+FOLDS = 5
 FEATURES = ["length", "host_length", "path_length", "depth", "labels", "digits", "entropy", "parameters", "suffix_share", "suffix_blocked"]
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -45,11 +51,33 @@ def _entropy(text: Column) -> Column:
     return F.aggregate(shares, F.lit(0.0), lambda total, p: total - F.coalesce(p * F.log2(p), F.lit(0.0)))
 
 
+def _suffix_statistics(urls: DataFrame) -> DataFrame:
+    """How common each suffix is and how often it was blocked, for each fold from all others.
+
+    ``group`` names a suffix and the fold of the rows that the statistics are for.
+    """
+    own = urls.groupBy("suffix", "fold").agg(
+        F.count("*").alias("rows"), F.count("label").alias("labelled"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked")
+    )
+    total = own.groupBy("suffix").agg(*(F.sum(c).alias(f"all_{c}") for c in ("rows", "labelled", "blocked")))
+    others = {c: F.col(f"all_{c}") - F.when(F.col("fold") >= 0, F.col(c)).otherwise(0) for c in ("rows", "labelled", "blocked")}
+    return own.join(total, "suffix").select(
+        _group(),
+        "rows",
+        F.log1p(others["rows"].cast("double")).alias("suffix_share"),
+        ((others["blocked"] + 1) / (others["labelled"] + 2)).alias("suffix_blocked"),
+    )
+
+
+def _group() -> Column:
+    return F.concat_ws(":", "fold", "suffix").alias("group")
+
+
 def _with_features(urls: DataFrame, url: str, suffixes: DataFrame) -> DataFrame:
-    """Lexical features of ``url``; a suffix not in ``suffixes`` counts as unseen."""
+    """Lexical features of ``url``, with its suffix's statistics."""
     text, host, path = F.coalesce(url, F.lit("")), F.col("host"), F.col("path")
     digits = F.length(text) - F.length(F.translate(text, "0123456789", ""))
-    return urls.join(suffixes, "suffix", "left").withColumns(
+    return join_groups(urls.withColumn("group", _group()), suffixes, "group", "rows").withColumns(
         {
             "length": F.length(text),
             "host_length": F.length(host),
@@ -59,8 +87,6 @@ def _with_features(urls: DataFrame, url: str, suffixes: DataFrame) -> DataFrame:
             "digits": digits / F.greatest(F.length(text), F.lit(1)),
             "entropy": _entropy(host),
             "parameters": F.length(text) - F.length(F.replace(text, F.lit("="), F.lit(""))),
-            "suffix_share": F.coalesce("suffix_share", F.lit(0.0)),
-            "suffix_blocked": F.coalesce("suffix_blocked", F.lit(0.5)),
         }
     )
 
@@ -78,7 +104,7 @@ def judge(
     ``rules`` maps ``host/path`` to ``allow`` or ``block``; the longest that fits
     decides. URLs that a rule decides are the labelled ones: at most
     ``sample_rows`` of them, first in the order of a hash, train the trees that
-    judge the rest. Null URLs and those without ``://`` have an empty host and
+    judge the rest. Repeated rows are judged, and counted, each on its own. Null URLs and those without ``://`` have an empty host and
     path. If the labelled URLs all agree, so does the verdict on the rest, and
     without any it is ``allow``.
     """
@@ -87,15 +113,14 @@ def judge(
     urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     blocked = F.col("rule").isin([r for r, verdict in rules.items() if verdict == BLOCK])
     urls = urls.withColumns({"label": blocked.cast("double"), "suffix": F.substring_index("host", ".", -1)})
+    fold = F.when(F.col("label").isNotNull(), F.pmod(F.xxhash64("id", "url"), F.lit(FOLDS))).otherwise(-1)
+    urls = urls.withColumn("fold", fold)
     totals = {float(r["label"]): r["count"] for r in urls.where("label is not null").groupBy("label").count().collect()}
     columns = [F.col("id").alias(key), "host", "path", "rule"]
     by_rule = F.when(F.col("label") == 1, BLOCK).when(F.col("label") == 0, ALLOW)
     if len(totals) < 2:
         return urls.select(*columns, F.coalesce(by_rule, F.lit(BLOCK if 1.0 in totals else ALLOW)).alias("verdict"))
-    suffixes = urls.groupBy("suffix").agg(
-        F.log1p(F.count("*").cast("double")).alias("suffix_share"),
-        ((F.coalesce(F.sum("label"), F.lit(0.0)) + 1) / (F.count("label") + 2)).alias("suffix_blocked"),
-    )
+    suffixes = materialize(_suffix_statistics(urls))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     chosen = urls.where("label is not null").orderBy(F.xxhash64(F.lit("url sample"), "id"), "id").limit(sample_rows)
     sample = assembler.transform(_with_features(chosen, "url", suffixes)).select("label", "features")

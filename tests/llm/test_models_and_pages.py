@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +124,25 @@ def test_url_rules(spark):
     assert all(r.verdict in ("allow", "block") for r in got.values())
     empty = spark.createDataFrame([], "page_id long, url string")
     assert url_filter.judge(empty, jobs.URL_RULES).count() == 0
+
+
+def test_trees_judge_urls_that_no_rule_knows(spark):
+    """Spam hosts write long paths full of digits. Rules know half of all hosts, and the trees must tell the others."""
+    rng = random.Random(2)
+    rows, truth, rules = [], {}, {}
+    for host in range(400):
+        spam, known = rng.random() < 0.5, host % 2 == 0
+        name = f"site{host}.{rng.choice(['net', 'org', 'info'])}"
+        if known:
+            rules[f"{name}/"] = "block" if spam else "allow"
+        for _ in range(4):
+            words = "/".join(rng.choice(["news", "sport", "about", "garden"]) for _ in range(rng.randint(1, 3)))
+            path = f"{rng.randrange(10**12)}/{rng.randrange(10**9)}?a={rng.randrange(99)}&b=1" if spam else words
+            truth[len(rows)] = (known, "block" if spam else "allow")
+            rows.append((len(rows), f"http://{name}/{path}"))
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    got = {r.page_id: r for r in url_filter.judge(pages, rules).collect()}
+    assert all(got[i].verdict == verdict and got[i].rule for i, (known, verdict) in truth.items() if known)
+    unknown = [got[i].verdict == verdict for i, (known, verdict) in truth.items() if not known]
+    assert len(unknown) == 800 and sum(unknown) > 0.95 * len(unknown)
+    assert len(got) == len(rows) and url_filter.judge(pages.limit(0), rules).count() == 0
