@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.llm import tokenizing
+from feedpulse.llm.memory import short_batches
 from feedpulse.sinks.storage import materialize
 
 BLOCK_CHARACTERS = 1 << 20
@@ -124,6 +125,7 @@ def align(docs: DataFrame, ranks: bytes, model: bytes, text: str = "text", key:
     tokenizer can't spell exactly, have no tokens. Special tokens are never
     recognised in a text. Repeated rows are aligned and counted as often as they occur.
     """
+    short_batches(docs)
     shared = _vocabularies(docs, ranks, model)
     columns = ["n_a", "n_b", "n_groups", "n_links", "groups", "same", "left", "right"]
 

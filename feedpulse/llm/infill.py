@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm import text as texts
+from feedpulse.llm.memory import short_batches
 
 SENTINELS = ("<P>", "<S>", "<M>")
 
@@ -89,6 +90,7 @@ def fill_in_middle(
     string. Rows that repeat a key are cut by the same draws. An existing column
     named ``output`` is replaced.
     """
+    short_batches(docs)
 
     @F.arrow_udf("text string, form string, n_lines long, prefix_chars long, middle_chars long")
     def transform(column: pa.Array, drawn: pa.Array) -> pa.Array:

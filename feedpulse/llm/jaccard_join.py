@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm import text as texts
 from feedpulse.llm.components import connected_components
+from feedpulse.llm.memory import release, released, short_batches
 from feedpulse.llm.skew import join_groups
 from feedpulse.sinks.storage import materialize
 
@@ -54,7 +55,7 @@ def _word_classes(docs: DataFrame, text: str, max_words: int) -> tuple[np.ndarra
             words, documents = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(documents)], ["word", "documents"])
 
-    counts = docs.select(text).mapInArrow(count, "word long, documents long")
+    counts = docs.select(text).mapInArrow(released(count), "word long, documents long")
     counts = materialize(counts.groupBy("word").agg(F.sum("documents").alias("documents")).where("documents > 1"))
     level = F.floor(F.log2("documents")).cast("int")
     kept, lowest = 0, 64
@@ -128,6 +129,7 @@ def link_near_duplicates(
     ``max_ids`` documents (some 50 MB in memory) must be compared as a whole, their
     ids are broadcast, otherwise joined.
     """
+    short_batches(docs)
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     classes = spark.sparkContext.broadcast(_word_classes(docs, "text", max_words))
@@ -147,7 +149,7 @@ def link_near_duplicates(
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n", "set", "same", "prefix", "bits", "sketch"])
 
     lists = "prefix array<long>, bits array<long>, sketch array<long>"
-    described = materialize(docs.mapInArrow(describe, f"id long, n long, set binary, same binary, {lists}"))
+    described = materialize(docs.mapInArrow(released(describe), f"id long, n long, set binary, same binary, {lists}"))
     # A node is a distinct set, a group all nodes with the same size and prefix; both are named by their smallest id.
     nodes = described.where("n > 0").groupBy("n", "same", "set", "bits", "sketch").agg(F.min("id").alias("node"))
     nodes = materialize(nodes)
@@ -200,7 +202,9 @@ def link_near_duplicates(
     @F.arrow_udf("array<long>")
     def whole_set(column: pa.Array) -> pa.Array:
         found = list(shingle_sets(column, classes.value))
-        return _lists([len(s) for s in found], found)
+        found = _lists([len(s) for s in found], found)
+        release()
+        return found
 
     def sets(places: DataFrame) -> DataFrame:
         """The whole set of every ``id``, once for each of its places ``star, seat``."""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm import text as texts
+from feedpulse.llm.memory import short_batches
 
 UNDETERMINED = "und"
 
@@ -92,6 +93,7 @@ def fit(
     rejection threshold: at most one half, and low enough to keep 999 in 1000 of
     the rows that were predicted rightly.
     """
+    short_batches(labelled)
     labelled = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
     counts = labelled.groupBy(label).count().collect()
     if not counts:
@@ -132,6 +134,7 @@ def predict(docs: DataFrame, model: LanguageModel | None, text: str = "text", ou
     0 and aren't accepted; so is every text without a model. An existing column
     named ``output`` is replaced; all others stay as they are.
     """
+    short_batches(docs)
 
     @F.arrow_udf("lang string, score double, accepted boolean")
     def identify(column: pa.Array) -> pa.Array:

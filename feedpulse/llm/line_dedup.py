@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.llm.memory import release, released, short_batches
 from feedpulse.llm.skew import join_groups
 from feedpulse.sinks.storage import materialize
 
@@ -95,8 +96,8 @@ def _seen_again(docs: DataFrame, text: str, min_length: int, segments: int, segm
                 ["segment", "bits"],
             )
 
-    parts = docs.select(text).mapInArrow(collect, "segment int, hashes binary")
-    rows = parts.repartition(segments, "segment").mapInArrow(build, "segment int, bits binary").collect()
+    parts = docs.select(text).mapInArrow(released(collect), "segment int, hashes binary")
+    rows = parts.repartition(segments, "segment").mapInArrow(released(build), "segment int, bits binary").collect()
     return {r["segment"]: r["bits"] for r in rows}
 
 
@@ -118,6 +119,7 @@ def drop_repeated_lines(
     stays null and counts as one empty line. Rows that repeat a ``key`` are one
     document with several texts. Rows with a null ``key`` stay as they are. The filter takes ``filter_bits / 8`` bytes on every worker.
     """
+    short_batches(docs)
     spark = docs.sparkSession
     segments = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))  # as many tasks build the filter
     segment_bits = filter_bits // segments
@@ -148,7 +150,7 @@ def drop_repeated_lines(
 
     kind = docs.schema[key].dataType.simpleString()
     found = materialize(
-        docs.where(F.col(key).isNotNull()).select(key, text).mapInArrow(suspects, f"document {kind}, line string")
+        docs.where(F.col(key).isNotNull()).select(key, text).mapInArrow(released(suspects), f"document {kind}, line string")
     )
     repeated = materialize(
         found.groupBy("line")
@@ -176,6 +178,7 @@ def drop_repeated_lines(
             left = [line for line, k in zip(text.split("\n"), keys, strict=True) if k not in gone]
             kept.append("\n".join(left))
             dropped.append(len(keys) - len(left))
+        release()
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(dropped, pa.int64())], ["text", "n_dropped"])
 
     joined = docs.join(drops.withColumnRenamed("document", "__line_document"), F.col(key) == F.col("__line_document"), "left")

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from feedpulse.llm import tokenizing
+from feedpulse.llm.memory import released, short_batches
 
 
 @lru_cache(maxsize=4)
@@ -122,7 +123,7 @@ def pack(
     window: int = 1024,
     end_id: int = 0,
     special: tuple[tuple[str, int], ...] = (),
-    bundle_tokens: int = 8_000_000,
+    bundle_tokens: int = 4_000_000,
     bundle_documents: int = 100_000,
 ) -> DataFrame:
     """Pack every text, tokenised and followed by ``end_id``, into sequences of ``window`` ids.
@@ -134,6 +135,7 @@ def pack(
     window. A null text counts as an empty one, whose only id is ``end_id``.
     Repeated rows are packed as often as they occur.
     """
+    short_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     schema = pa.schema(
         [("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())]
@@ -174,6 +176,6 @@ def pack(
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(
-        task,
+        released(task),
         f"`{key}` {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
     )

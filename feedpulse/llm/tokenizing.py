@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import sentencepiece
@@ -24,7 +24,11 @@ class BytePairTokenizer:
         self.tokens = sorted(ranks, key=ranks.get)
         self.special = tuple(special)
         self.encoding = tiktoken.Encoding("bytes", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self.unsplit = tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        ranks = {token: i for i, token in enumerate(self.tokens)}
+        return tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
         parts, start = [], 0
