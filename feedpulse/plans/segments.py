@@ -46,7 +46,9 @@ def alert_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans = alerts.select("*", F.explode(F.sequence(F.col("place") - F.col("before"), "place")).alias("at"))
     spans = spans.join(checked.select("metric", F.col("place").alias("at"), F.col("ts").alias("bucket")), ["metric", "at"])
 
-    per_user = tables.feed_actions(spark, tables_dir).groupBy(C.bucket_start().alias("bucket"), "user_id", *DIMENSIONS).agg(
+    near = F.broadcast(spans.select("bucket").distinct())  # at most 96 a day, however large the log
+    feed = tables.feed_actions(spark, tables_dir).withColumn("bucket", C.bucket_start()).join(near, "bucket", "left_semi")
+    per_user = feed.groupBy("bucket", "user_id", *DIMENSIONS).agg(
         C.likes().alias("likes"), C.views().alias("views")
     )
     whole = F.struct(F.lit("").alias("dimension"), F.lit("").alias("dimension_value"))
