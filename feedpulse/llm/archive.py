@@ -49,4 +49,4 @@ def read(spark, path: str, columns: list[str] | None = None) -> DataFrame:
     spark.dataSource.register(WarcDataSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     schema = SCHEMA if columns is None else type(SCHEMA)([SCHEMA[c] for c in columns])
-    return spark.read.format("warc").schema(schema).load(path)
+    return spark.read.format("warc").schema(schema).option("tasks", spark.sparkContext.defaultParallelism).load(path)

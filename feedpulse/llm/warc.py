@@ -6,9 +6,11 @@ Importing nothing special is needed to read one::
     spark.read.format("warc").load("s3://bucket/crawl").where("record_type = 'response'")
 
 Archives are ``*.warc`` and ``*.warc.gz`` files, opened through ``pyarrow.fs``.
-Small files share a partition. Filters on ``record_type`` and on other header
-columns are checked right after a record's headers, before its payload is
-decoded. A read whose schema leaves out ``payload`` never decodes any.
+Small files share a partition, of up to 128 MB but no more than leaves work for as
+many tasks as the option ``tasks`` says. Filters on ``record_type`` and on other
+header columns are checked right after a record's headers, before its payload is
+decoded. A read whose schema leaves out ``payload`` never decodes any; in
+``.warc.gz`` files, skipped payloads are still unpacked.
 """
 
 from __future__ import annotations
@@ -102,9 +104,10 @@ def read_records(stream: io.BufferedIOBase, columns: list[str], wanted) -> Itera
 
 
 class WarcReader(DataSourceReader):
-    def __init__(self, schema: T.StructType, path: str):
+    def __init__(self, schema: T.StructType, path: str, tasks: int = 1):
         self.columns = schema.fieldNames()
         self.path = path
+        self.tasks = tasks
         self.conditions: list[tuple[str, str, object]] = []
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
@@ -128,14 +131,15 @@ class WarcReader(DataSourceReader):
         fs, root = _open_folder(self.path)
         info = fs.get_file_info(root)
         found = [info] if info.is_file else fs.get_file_info(pafs.FileSelector(root, recursive=True))
+        archives = [f for f in found if f.is_file and f.base_name[0] not in "._" and f.base_name.endswith((".warc", ".warc.gz"))]
+        limit = min(PARTITION_BYTES, sum(f.size for f in archives) / self.tasks)
         parts, size = [_Files()], 0
-        for f in sorted(found, key=lambda f: f.path):
-            if f.is_file and f.base_name[0] not in "._" and f.base_name.endswith((".warc", ".warc.gz")):
-                if parts[-1].paths and size + f.size > PARTITION_BYTES:
-                    parts.append(_Files())
-                    size = 0
-                parts[-1].paths.append(f.path)
-                size += f.size
+        for f in sorted(archives, key=lambda f: f.path):
+            if parts[-1].paths and size + f.size > limit:
+                parts.append(_Files())
+                size = 0
+            parts[-1].paths.append(f.path)
+            size += f.size
         return parts
 
     def read(self, partition: _Files) -> Iterator[tuple]:
@@ -214,7 +218,7 @@ class WarcDataSource(DataSource):
         return SCHEMA
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
-        return WarcReader(schema, self.options["path"])
+        return WarcReader(schema, self.options["path"], int(self.options.get("tasks", 1)))
 
     def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceArrowWriter:
         if overwrite:

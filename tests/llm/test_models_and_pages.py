@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.llm import archive, jobs, language, quality, toxicity, url_filter
+from feedpulse.llm.warc import SCHEMA, WarcReader
 
 
 def _accuracy(df, truth, found):
@@ -146,3 +147,45 @@ def test_trees_judge_urls_that_no_rule_knows(spark):
     unknown = [got[i].verdict == verdict for i, (known, verdict) in truth.items() if not known]
     assert len(unknown) == 800 and sum(unknown) > 0.95 * len(unknown)
     assert len(got) == len(rows) and url_filter.judge(pages.limit(0), rules).count() == 0
+
+
+def _expected_archive(pages):
+    """What each page becomes, from all pages with the same payload."""
+    same = {}
+    for page, html in pages:
+        same.setdefault((html or "").encode(), []).append(page)
+    for payload, ids in same.items():
+        for page in ids:
+            revisit = len(payload) >= 1000 and page != max(ids)
+            kind = ("revisit", max(ids)) if revisit else ("response", None)
+            yield page, len(payload), hashlib.sha1(payload).hexdigest(), *kind
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_archived_tables_against_all_copies(spark, request, folder, tmp_path):
+    tables_dir = request.getfixturevalue(folder)
+    pages = [(r.page_id, r.html) for r in spark.read.parquet(f"{tables_dir}/pages.parquet").collect()]
+    found = jobs.page_archive(spark, tables_dir, str(tmp_path))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(_expected_archive(pages), key=str)
+
+
+def test_archives_of_made_up_pages(spark, tmp_path):
+    # Made-up payloads around the size from which copies are stored once, in several alphabets and with line ends.
+    texts = ["", None, "a" * 999, "a" * 1000, "é" * 500, "é" * 499, "WARC/1.1\r\n\r\n" * 100, "\r\n" * 600, "x" * 3_000_000]
+    pages = [(i, f"http://a.example/{i}", texts[i % len(texts)]) for i in range(40)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = jobs.page_archive(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(_expected_archive([(p, h) for p, _, h in pages]), key=str)
+
+
+def test_empty_archive(spark, tmp_path):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert jobs.page_archive(spark, str(tmp_path), str(tmp_path / "out")).count() == 0
+
+
+def test_archives_are_shared_out_among_tasks(spark, tmp_path):
+    for i in range(16):
+        (tmp_path / f"{i:02}.warc").write_bytes(b"x" * 1000)
+    parts = {n: WarcReader(SCHEMA, str(tmp_path), n).partitions() for n in (1, 4, 100)}
+    assert {n: len(p) for n, p in parts.items()} == {1: 1, 4: 4, 100: 16}
+    assert all(sorted(path for p in ps for path in p.paths) == sorted(map(str, tmp_path.iterdir())) for ps in parts.values())
