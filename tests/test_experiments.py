@@ -1,5 +1,7 @@
 import math
 import random
+import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from feedpulse.operators import experiments as X
 from feedpulse.operators import ranks
 from feedpulse.plans import experiments as E
-from tests.oracle import assert_matches
+from tests.oracle import assert_matches, duck
 
 CASES = [
     ("exp_user_metrics", E.exp_user_metrics, E.EXP_USER_METRICS_SQL),
@@ -153,9 +155,60 @@ def test_one_row_tests_run(spark, odd, job):
     assert r.p_value is None or 0 <= r.p_value <= 1
 
 
-def test_scorecard_and_linearized_tests(spark, sf001):
-    sc = E.experiment_scorecard(spark, sf001)
-    assert sc.count() == 4 * 3
+def _welch(a, b):
+    """t and its two-sided tail for ``a`` minus ``b``, the tail by the trapezoidal rule."""
+    va, vb = statistics.variance(a) / len(a), statistics.variance(b) / len(b)
+    t = (statistics.fmean(a) - statistics.fmean(b)) / math.sqrt(va + vb)
+    dof = (va + vb) ** 2 / (va**2 / (len(a) - 1) + vb**2 / (len(b) - 1))
+    scale = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(dof * math.pi)
+    steps = 20000
+    heights = [scale * (1 + (t * i / steps) ** 2 / dof) ** (-(dof + 1) / 2) for i in range(steps + 1)]
+    inside = abs(t) / steps * (sum(heights) - (heights[0] + heights[-1]) / 2)
+    return t, 1 - 2 * inside
+
+
+def _rank_test(a, b):
+    """U of ``a`` over all pairs, and its normal tail with corrections for ties and continuity."""
+    u = sum((x > y) + (x == y) / 2 for x in a for y in b)
+    n = len(a) + len(b)
+    ties = sum(c**3 - c for c in Counter(a + b).values())
+    sd = math.sqrt(len(a) * len(b) / 12 * (n + 1 - ties / (n * (n - 1))))
+    z = (abs(u - len(a) * len(b) / 2) - 0.5) / sd
+    return u, min(1.0, math.erfc(z / math.sqrt(2)))
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "sf001"])
+def test_scorecard_by_formula(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    con = duck(tables_dir)
+    found = {(r.experiment_id, r.method): r for r in E.experiment_scorecard(spark, tables_dir).collect()}
+    listed = con.execute("SELECT experiment_id, kind, control_group, treatment_group, start_date, end_date FROM experiments").fetchall()
+    assert len(found) == 3 * len(listed)
+    for experiment, kind, control, treatment, first, last in listed:
+        arms = [
+            con.execute(
+                "SELECT count(*) FILTER (WHERE action = 'like'), count(*) FILTER (WHERE action = 'view') FROM feed_actions "
+                "WHERE exp_group = ? AND CAST(timezone('UTC', time) AS DATE) BETWEEN ? AND ? GROUP BY user_id",
+                [arm, first, last],
+            ).fetchall()
+            for arm in (control, treatment)
+        ]
+        ctr = [[likes / views for likes, views in arm if views] for arm in arms]
+        pooled = sum(likes for likes, _ in arms[0]) / sum(views for _, views in arms[0])
+        linear = [[likes - pooled * views for likes, views in arm] for arm in arms]
+        expected = {
+            "welch_ctr": (ctr, _welch(*ctr)),
+            "mann_whitney_ctr": (ctr, _rank_test(*ctr)),
+            "welch_linearized_likes": (linear, _welch(*linear)),
+        }
+        for method, ((a, b), (statistic, p)) in expected.items():
+            r = found[experiment, method]
+            assert (r.kind, r.n_a, r.n_b) == (kind, len(a), len(b)), (experiment, method)
+            assert (r.mean_a, r.mean_b) == pytest.approx((statistics.fmean(a), statistics.fmean(b)), abs=1e-9)
+            assert (r.statistic, r.p_value) == pytest.approx((statistic, p), rel=1e-6, abs=1e-7), (experiment, method)
+
+
+def test_linearized_test_repeats_welch(spark, sf001):
     lin = E.linearized_ab_test(spark, sf001).collect()
     assert len(lin) == 4
     welch = {r.experiment_id: r for r in E.welch_t_test(spark, sf001).collect()}
@@ -164,8 +217,6 @@ def test_scorecard_and_linearized_tests(spark, sf001):
 
 
 def test_portable_bucket_hash_matches_duckdb(spark, sf001):
-    from tests.oracle import duck
-
     got = {r.user_id: r.bucket for r in spark.read.parquet(f"{sf001}/feed_actions.parquet").select("user_id").distinct()
            .select("user_id", E.hash_bucket("user_id", 50, portable=True).alias("bucket")).collect()}
     con = duck(sf001)
