@@ -108,14 +108,17 @@ def day(c="time") -> Column:
 
 
 def time_between_days(first_day, last_day, c="time") -> Column:
-    """Rows whose UTC day lies in ``[first_day, last_day]``.
+    """Rows whose UTC day lies in ``[first_day, last_day]``; a bound of None is open.
 
     Written as a half-open range on the raw timestamp so that Parquet row
     groups outside the range are skipped by the scan.
     """
-    lo = ts_lit(as_date(first_day))
-    hi = ts_lit(as_date(last_day) + dt.timedelta(days=1))
-    return (col(c) >= lo) & (col(c) < hi)
+    within = col(c).isNotNull()
+    if first_day is not None:
+        within &= col(c) >= ts_lit(as_date(first_day))
+    if last_day is not None:
+        within &= col(c) < ts_lit(as_date(last_day) + dt.timedelta(days=1))
+    return within
 
 
 def time_before(as_of, c="time") -> Column:

@@ -22,3 +22,12 @@ CASES = [
 def test_report_matches_sql(spark, request, folder, name, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_matches(job(spark, tables_dir), sql, tables_dir)
+
+
+def test_each_bound_of_a_day_range_can_be_open(spark, sf0001):
+    def days(*bounds):
+        return {r.date.isoformat() for r in reports.post_daily_stats(spark, sf0001, *bounds).select("date").distinct().collect()}
+
+    every, cut = days(), "2025-03-01"
+    assert days(cut) == {d for d in every if d >= cut} and days(None, cut) == {d for d in every if d <= cut}
+    assert days(cut, cut) == {cut}
