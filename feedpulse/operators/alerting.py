@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions import core as C
-from feedpulse.sources.tables import parameter_rows
 
 METRICS = ["active_users_feed", "likes", "views", "ctr", "active_users_messages", "messages"]
 BUCKET_COLUMNS = ["ts", "date", "hm", *METRICS]
@@ -111,8 +110,8 @@ def bands(series: DataFrame, rules: DataFrame, centered: bool) -> DataFrame:
     Frame sizes are constants in Spark, so one expression is built per
     distinct window size in the rules table.
     """
-    sizes = sorted({int(r.window_n) for r in parameter_rows(rules.select("window_n").distinct())})
-    x = series.join(F.broadcast(rules), "metric")
+    sizes = sorted(r.window_n for r in rules.select("window_n").distinct().collect())
+    x = series.join(rules, "metric")
     order = Window.partitionBy("metric").orderBy("ts")
     q25 = q75 = None
     for n in sizes:

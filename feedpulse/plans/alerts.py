@@ -131,7 +131,7 @@ def anomaly_alerts(
     chart = storage.run_dir(os.path.join(root, "bands", f"as_of={stamp}"))
     checked.select("metric", "ts", "value", "q25", "q75", "down", "up", "deviation_pct", "jump", "is_alert") \
         .write.parquet(chart)
-    stored = spark.read.parquet(chart).join(F.broadcast(tables.alert_rules(spark, tables_dir)), "metric")
+    stored = spark.read.parquet(chart).join(tables.alert_rules(spark, tables_dir), "metric")
     alerts = A.latest_alerts(stored).select(
         "metric",
         "ts",

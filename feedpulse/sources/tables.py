@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from feedpulse.sources import schemas
 
-# Parameter tables are fixed-size configuration (a handful of rows); plans may
-# read them on the driver to build expressions, but never more than this.
-MAX_PARAMETER_ROWS = 1000
-
 
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone so that dates and buckets are UTC."""
@@ -69,14 +65,3 @@ def day_span(feed: DataFrame, first_day=None, last_day=None) -> tuple:
             first = last = dt.date(1970, 1, 1)
         first_day, last_day = first_day or first, last_day or last
     return first_day, last_day
-
-
-def parameter_rows(df: DataFrame) -> list:
-    """Collect a small parameter table, refusing anything that is not small."""
-    rows = df.limit(MAX_PARAMETER_ROWS + 1).collect()
-    if len(rows) > MAX_PARAMETER_ROWS:
-        raise ValueError(
-            f"parameter table has more than {MAX_PARAMETER_ROWS} rows; "
-            "it is configuration, not data"
-        )
-    return rows
