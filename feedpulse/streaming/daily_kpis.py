@@ -21,12 +21,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.functions import core as C
 from feedpulse.sinks import partitions
 from feedpulse.streaming.sources import feed_stream
 
+KPI_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        *[T.StructField(m, T.LongType()) for m in ["dau", "views", "likes"]],
+        T.StructField("ctr", T.DoubleType()),
+    ]
+)
+
 
 def _kpi_batch(root: str):
     pairs_path = os.path.join(root, "pairs")
@@ -86,4 +95,8 @@ def start_daily_kpis(
 
 
 def stored_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "kpis")).select("date", "dau", "views", "likes", "ctr")
+    """The rows of every day so far; none before the first log has arrived."""
+    path = os.path.join(root, "kpis")
+    if not partitions.exists(spark, path):
+        return spark.createDataFrame([], KPI_SCHEMA)
+    return spark.read.schema(KPI_SCHEMA).parquet(path).select(*KPI_SCHEMA.fieldNames())
