@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions import core as C
+from feedpulse.functions.tasks import deal_out
 from feedpulse.sinks.day_table import DayTable
 
 
@@ -49,6 +50,12 @@ def validate(raw: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
     return raw.withColumn("event_date", C.day()).withColumn("reason", reason(rules))
 
 
+def by_day(checked: DataFrame, shares: int = 32) -> DataFrame:
+    """Few days in each task, as writing by day sorts a task's rows; a day is split into ``shares``."""
+    share = F.pmod(F.xxhash64("user_id", "time"), F.lit(shares))
+    return deal_out(checked, "event_date", share)
+
+
 def load(raw: DataFrame, rules, accepted: DayTable, quarantine: DayTable, first_day=None, last_day=None) -> None:
     """Store the valid rows and the rejected ones, with the reason, in a table each.
 
@@ -57,7 +64,7 @@ def load(raw: DataFrame, rules, accepted: DayTable, quarantine: DayTable, first_
     """
     if first_day is not None:
         raw = raw.where(C.time_between_days(first_day, last_day))
-    checked = validate(raw, rules)
+    checked = by_day(validate(raw, rules))
     accepted.replace(checked.where(F.col("reason").isNull()), first_day, last_day)
     quarantine.replace(checked.where(F.col("reason").isNotNull()), first_day, last_day)
 
