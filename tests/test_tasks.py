@@ -36,3 +36,7 @@ def test_feed_ingest_writes_in_many_tasks(spark, feed, tmp_path):
     assert etl.feed_ingest(spark, str(tmp_path / "in"), output=str(tmp_path / "out")).count() == 960
     files = glob.glob(f"{tmp_path}/out/**/accepted/data/**/part-*.parquet", recursive=True)
     assert len({re.search(r"part-(\d+)", f)[1] for f in files}) > 4
+
+
+def test_post_daily_stats_group_in_many_tasks(feed):
+    assert _dealt_out(metrics.post_daily_stats(feed, None, None), "date, post_id, user_id") == ["REPARTITION_BY_NUM"]
