@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.sources import ingest
@@ -28,7 +29,7 @@ def start_ingest(
 ) -> StreamingQuery:
     rules = ingest.feed_rules() if table == "feed_actions" else ingest.message_rules()
     raw = file_stream(spark, folder, table, max_files=max_files)
-    checked = ingest.validate(raw, rules)
+    checked = ingest.by_day(ingest.validate(raw, rules))
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     out = checked.select(*raw.columns, "reason", status.alias("status"), "event_date")
     writer = (
@@ -41,10 +42,12 @@ def start_ingest(
     return writer.start(os.path.join(root, "table"))
 
 
-def stored(spark: SparkSession, root: str, table_columns, status: str = "accepted") -> DataFrame:
-    """Committed rows of one status, read through the sink's commit log."""
+def stored(spark: SparkSession, root: str, schema: T.StructType, status: str = "accepted") -> DataFrame:
+    """Committed rows of one status, read through the sink's commit log; none before the first file has arrived."""
+    day = T.StructField("event_date", T.DateType())
+    columns = T.StructType([*schema.fields, T.StructField("reason", T.StringType()), T.StructField("status", T.StringType()), day])
     return (
-        spark.read.parquet(os.path.join(root, "table"))
+        spark.read.schema(columns).parquet(os.path.join(root, "table"))
         .where(F.col("status") == status)
-        .select(*table_columns, *(["reason"] if status == "rejected" else []), "event_date")
+        .select(*schema.fieldNames(), *(["reason"] if status == "rejected" else []), "event_date")
     )
