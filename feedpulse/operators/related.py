@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.functions.tasks import deal_out
 from feedpulse.sinks.storage import materialize
 
 
@@ -89,12 +90,20 @@ def recommend(likes: DataFrame, related: DataFrame, seen: DataFrame, k: int = 10
     the liked post that gives the highest one as the reason. ``seen`` holds the
     ``(user_id, post_id)`` that are never offered; repeats don't matter.
     """
-    reason = F.struct(F.col("likeness").alias("score"), (-F.col("post_id")).alias("because"))
+    lists = related.groupBy("post_id").agg(F.collect_list(F.struct("related_id", "likeness")).alias("offered"))
+    offered = likes.join(lists, "post_id").select(
+        "user_id", F.col("post_id").alias("because"), F.col("offered.related_id").alias("posts"), F.col("offered.likeness").alias("scores")
+    )
+    shown = seen.select("user_id", F.array("post_id").alias("posts"))
+    # All that concerns a user goes to one task at once, a list for each like, and is never dealt out again.
+    of_user = deal_out(offered.unionByName(shown, allowMissingColumns=True), "user_id")
+    reason = F.when(F.col("because").isNotNull(), F.struct("score", (-F.col("because")).alias("because")))
     offers = (
-        likes.join(related, "post_id")
-        .groupBy("user_id", F.col("related_id").alias("post_id"))
-        .agg(F.max(reason).alias("reason"))
-        .join(seen.select("user_id", "post_id").distinct(), ["user_id", "post_id"], "left_anti")
+        of_user.select("user_id", "because", F.posexplode("posts").alias("at", "post_id"), "scores")
+        .select("user_id", "post_id", "because", F.get("scores", "at").alias("score"))
+        .groupBy("user_id", "post_id")
+        .agg(F.max(reason).alias("reason"), F.bool_or(F.col("because").isNull()).alias("shown"))
+        .where("not shown")
         .select("user_id", "post_id", "reason.score", (-F.col("reason.because")).alias("because_post_id"))
     )
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "post_id")

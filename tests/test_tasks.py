@@ -40,3 +40,11 @@ def test_feed_ingest_writes_in_many_tasks(spark, feed, tmp_path):
 
 def test_post_daily_stats_group_in_many_tasks(feed):
     assert _dealt_out(metrics.post_daily_stats(feed, None, None), "date, post_id, user_id") == ["REPARTITION_BY_NUM"]
+
+
+def test_recommendations_deal_out_offers_once(spark):
+    likes = spark.createDataFrame([(1, 10), (1, 11), (2, 10)], LIKES)
+    near = spark.createDataFrame([(10, 11, 0.5), (11, 10, 0.5), (10, 12, 0.4)], "post_id long, related_id long, likeness double")
+    got = related.recommend(likes, near, likes)
+    assert [by for by, _ in _exchanges(got) if "user_id" in by] == [by for by, how in _exchanges(got) if how == "REPARTITION_BY_NUM"]
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 12, 0.4, 10), (2, 1, 11, 0.5, 10), (2, 2, 12, 0.4, 10)]
