@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions import core as C
+from feedpulse.functions.tasks import deal_out
 
 METRICS = ["active_users_feed", "likes", "views", "ctr", "active_users_messages", "messages"]
 BUCKET_COLUMNS = ["ts", "date", "hm", *METRICS]
@@ -30,9 +31,10 @@ def time_window(df: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def feed_buckets(feed: DataFrame, start=None, end=None) -> DataFrame:
+    rows = time_window(feed, start, end).select(C.bucket_start().alias("ts"), "user_id", "post_id", "action")
     return (
-        time_window(feed, start, end)
-        .groupBy(C.bucket_start().alias("ts"))
+        deal_out(rows, "ts", "user_id")
+        .groupBy("ts")
         .agg(
             F.count_distinct("user_id").alias("active_users_feed"),
             C.likes().alias("likes"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions import core as C
+from feedpulse.functions.tasks import deal_out
 from feedpulse.operators import experiments as X
 from feedpulse.plans.alerts import ALERT_BACKTEST_SQL, alert_backtest
 from feedpulse.plans.experiments import select_experiments
@@ -48,7 +49,9 @@ def alert_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     near = F.broadcast(spans.select("bucket").distinct())  # at most 96 a day, however large the log
     feed = tables.feed_actions(spark, tables_dir).withColumn("bucket", C.bucket_start()).join(near, "bucket", "left_semi")
-    per_user = feed.groupBy("bucket", "user_id", *DIMENSIONS).agg(
+    feed = feed.select("bucket", "user_id", "post_id", "action", *DIMENSIONS)
+    rows = deal_out(feed, "bucket", times=len(DIMENSIONS) + 1)  # each row soon becomes as many
+    per_user = rows.groupBy("bucket", "user_id", *DIMENSIONS).agg(
         C.likes().alias("likes"), C.views().alias("views")
     )
     whole = F.struct(F.lit("").alias("dimension"), F.lit("").alias("dimension_value"))

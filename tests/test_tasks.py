@@ -42,6 +42,12 @@ def test_post_daily_stats_group_in_many_tasks(feed):
     assert _dealt_out(metrics.post_daily_stats(feed, None, None), "date, post_id, user_id") == ["REPARTITION_BY_NUM"]
 
 
+def test_alert_breakdown_groups_in_many_tasks(spark, sf0001, feed):
+    assert _dealt_out(alerting.feed_buckets(feed), "ts, user_id") == ["REPARTITION_BY_NUM"]
+    by = [re.sub(r"#\d+L?", "", by) for by, how in _exchanges(segments.alert_breakdown(spark, sf0001)) if how == "REPARTITION_BY_NUM"]
+    assert by == ["bucket, 48"]
+
+
 def test_recommendations_deal_out_offers_once(spark):
     likes = spark.createDataFrame([(1, 10), (1, 11), (2, 10)], LIKES)
     near = spark.createDataFrame([(10, 11, 0.5), (11, 10, 0.5), (10, 12, 0.4)], "post_id long, related_id long, likeness double")
